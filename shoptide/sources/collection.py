@@ -1,0 +1,63 @@
+"""A keyed document collection kept as versions of a Parquet table.
+
+Each write publishes a complete new version under `<root>/version=<n>` and never touches a
+version that readers may be using; the current version is the highest committed one. A
+write names its version, so repeating a write (same version, same updates) changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptide.sources.batches import path_exists
+
+
+def version_folder(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={int(version):012d}"
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers at `root` whose write has committed, in increasing order."""
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hroot):
+        return []
+    found = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if name.startswith("version="):
+            number = int(name.split("=", 1)[1])
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(number)
+    return sorted(found)
+
+
+def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The current version of the collection, or None when nothing is published yet."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(version_folder(root, versions[-1]))
+
+
+def publish(df: DataFrame, root: str, version: int) -> bool:
+    """Publish `df` as `version`; False when that version is already committed."""
+    spark = df.sparkSession
+    folder = version_folder(root, version)
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        return False
+    df.write.mode("append").parquet(folder)
+    return True
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    versions = committed_versions(spark, root)
+    return versions[-1] + 1 if versions else 0
+
+
+def with_key_hash(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """A stable bucket of the key, for laying out large collections by key."""
+    return df.withColumn("key_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
