@@ -147,7 +147,7 @@ CUSTOMER_STATE_AT_SQL = "WITH " + CURRENT_CUSTOMERS_SQL.replace(
 ) + "\nSELECT * FROM current_customers\n"
 
 PRODUCT_PRICE_HISTORY_SQL = "WITH " + USABLE_PRODUCT_EVENTS_SQL.replace(
-    "CASE WHEN op = 'd'", '"before", "after", CASE WHEN op = \'d\''
+    "SELECT DISTINCT ON (seq) seq, op,", 'SELECT DISTINCT ON (seq) seq, op, "before", "after",', 1
 ) + """
 SELECT seq, "after".id AS id, "before".product_cost AS old_cost, "after".product_cost AS new_cost,
        struct_extract(source, 'ts_ms') AS changed_at
