@@ -348,3 +348,58 @@ def state_keys(spark: SparkSession, base: str) -> DataFrame:
     return dimension.store_keys(
         customers=inputs.current_customers(spark, base), products=inputs.current_products(spark, base)
     )
+
+
+_CUSTOMER_STRUCT_SQL = (
+    "STRUCT(id VARCHAR, customer_name VARCHAR, customer_email VARCHAR, customer_address VARCHAR, "
+    "card_number VARCHAR, level VARCHAR)"
+)
+
+CDC_CHANGE_FEED_SQL = f"""
+WITH changes AS (
+  SELECT * FROM customer_cdc
+  WHERE struct_extract(source, 'db') = 'ecommerce' AND struct_extract(source, 'table') = 'customers'
+)
+SELECT least(CAST(0 AS BIGINT), coalesce((SELECT min(seq) FROM changes) - 1, 0)) AS seq, 'r' AS op, id,
+       CAST(NULL AS {_CUSTOMER_STRUCT_SQL}) AS "before",
+       {{'id': id, 'customer_name': customer_name, 'customer_email': customer_email,
+        'customer_address': customer_address, 'card_number': card_number, 'level': level}} AS "after"
+FROM shop_customers
+UNION ALL
+SELECT DISTINCT ON (seq) seq, op, coalesce("after".id, "before".id) AS id, "before", "after" FROM changes
+"""
+
+CDC_CUSTOMERS_SQL = "WITH " + USABLE_CUSTOMER_EVENTS_SQL + """,
+records AS (
+  SELECT id AS key, id, customer_name, customer_email, customer_address, card_number, level,
+         'false' AS deleted, CAST(0 AS BIGINT) AS seq
+  FROM shop_customers
+  UNION ALL
+  SELECT image.id, image.id, image.customer_name, image.customer_email, image.customer_address,
+         image.card_number, image.level, CASE WHEN op = 'd' THEN 'true' ELSE 'false' END, seq
+  FROM usable_customer_events
+)
+SELECT key, {'id': id, 'customer_name': customer_name, 'customer_email': customer_email,
+             'customer_address': customer_address,
+             'card_number': CASE WHEN card_number IS NOT NULL THEN '**** **** **** ****' END,
+             'level': level, '__deleted': deleted} AS value, seq, 0 AS pos
+FROM records
+UNION ALL
+SELECT key, NULL AS value, seq, 1 AS pos FROM records WHERE deleted = 'true'
+"""
+
+CDC_PRODUCTS_SQL = "WITH " + USABLE_PRODUCT_EVENTS_SQL + """,
+records AS (
+  SELECT id AS key, id, product_name, product_cost, 'false' AS deleted, CAST(0 AS BIGINT) AS seq
+  FROM shop_products
+  UNION ALL
+  SELECT image.id, image.id, image.product_name, image.product_cost,
+         CASE WHEN op = 'd' THEN 'true' ELSE 'false' END, seq
+  FROM usable_product_events
+)
+SELECT key, {'id': id, 'product_name': product_name, 'product_cost': product_cost, '__deleted': deleted} AS value,
+       seq, 0 AS pos
+FROM records
+UNION ALL
+SELECT key, NULL AS value, seq, 1 AS pos FROM records WHERE deleted = 'true'
+"""
