@@ -2,42 +2,48 @@
 
 A payload decodes only when it is a JSON object whose id, product_id and customer_id are
 strings, total_amount a number and product_quantity an integer that fits an int, all present
-and non-null. The text is parsed once into a VARIANT, whose per-field types tell a quoted
-"12.50" from the number 12.50, which a schema-driven JSON reader would blur.
+and non-null. Each top-level field is parsed into a VARIANT, whose type tells a quoted
+"12.50" from the number 12.50 and the string "7" from the number 7; a schema-typed JSON
+reader would turn numbers into strings and hide that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ORDER_FIELDS_AS_VARIANT = (
+    "id variant, total_amount variant, product_id variant, product_quantity variant, customer_id variant"
+)
 _STRING_FIELDS = ("id", "product_id", "customer_id")
 
 
-def _field_type(variant: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
-
-
-def parse_order(value: Column) -> tuple[Column, Column]:
-    """Returns (order struct, decodes flag) for a column of JSON text."""
-    v = F.try_parse_json(value)
-    amount_type = _field_type(v, "total_amount")
-    quantity = F.try_variant_get(v, "$.product_quantity", "int")
-    checks = [F.schema_of_variant(v).startswith("OBJECT")]
-    checks += [_field_type(v, f) == F.lit("STRING") for f in _STRING_FIELDS]
-    checks += [
-        amount_type.isin("BIGINT", "DOUBLE", "FLOAT") | amount_type.startswith("DECIMAL"),
-        _field_type(v, "product_quantity") == F.lit("BIGINT"),
-        quantity.isNotNull(),
-    ]
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
+def _type(field: Column) -> Column:
+    return F.schema_of_variant(field)
+
+
+def with_order_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Adds `order` (the typed order struct) and `decodes` (whether it fits the schema).
+
+    The payload is parsed once per record: the one-element explode makes the parsed fields
+    a column of their own, which the optimizer cannot inline into the filter and the
+    projection that read it (each would otherwise parse the text again).
+    """
+    parsed = F.from_json(F.col(value_col), ORDER_FIELDS_AS_VARIANT)
+    staged = df.withColumn("_fields", F.explode(F.array(parsed)))
+    f = {name: F.col(f"_fields.{name}") for name in ("id", "total_amount", "product_id", "product_quantity", "customer_id")}
+    amount_type = _type(f["total_amount"])
+    quantity = F.try_variant_get(f["product_quantity"], "$", "int")
+    ok = F.lit(True)
+    for name in _STRING_FIELDS:
+        ok = ok & (_type(f[name]) == F.lit("STRING"))
+    ok = ok & (amount_type.isin("BIGINT", "DOUBLE", "FLOAT") | amount_type.startswith("DECIMAL"))
+    ok = ok & (_type(f["product_quantity"]) == F.lit("BIGINT")) & quantity.isNotNull()
     order = F.struct(
-        F.try_variant_get(v, "$.id", "string").alias("id"),
-        F.try_variant_get(v, "$.total_amount", "double").alias("total_amount"),
-        F.try_variant_get(v, "$.product_id", "string").alias("product_id"),
+        F.try_variant_get(f["id"], "$", "string").alias("id"),
+        F.try_variant_get(f["total_amount"], "$", "double").alias("total_amount"),
+        F.try_variant_get(f["product_id"], "$", "string").alias("product_id"),
         quantity.alias("product_quantity"),
-        F.try_variant_get(v, "$.customer_id", "string").alias("customer_id"),
+        F.try_variant_get(f["customer_id"], "$", "string").alias("customer_id"),
     )
-    return order, F.coalesce(ok, F.lit(False))
+    return staged.withColumn("order", order).withColumn("decodes", F.coalesce(ok, F.lit(False))).drop("_fields")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.orders import parse_order
+from shoptide.functions.orders import with_order_fields
 from shoptide.functions.records import compact_json
 from shoptide.schemas import ORDER_COLUMNS
 
@@ -18,8 +18,7 @@ ORDERS_TOPIC = "demo.ecommerce.orders"
 
 def with_parsed_orders(records: DataFrame) -> DataFrame:
     """Adds `order` (the typed order) and `decodes` (whether the payload fits the schema)."""
-    order, ok = parse_order(F.col("value"))
-    return records.withColumn("order", order).withColumn("decodes", ok)
+    return with_order_fields(records, "value")
 
 
 def decode_orders(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
