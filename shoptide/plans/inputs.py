@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.buckets import quantile_bounds
 from shoptide.operators import cdc, dimension, enrich
 from shoptide.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
-from shoptide.sources.tables import read_table
+from shoptide.sources.tables import read_table, spread
 from shoptide.sources.topic import decode_orders
 
 DB = "ecommerce"
@@ -61,7 +61,8 @@ def current_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_records(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "order_log")
+    """The orders topic as captured records, spread over the cores for decoding."""
+    return spread(read_table(spark, base, "order_log"))
 
 
 def decoded(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
