@@ -251,3 +251,22 @@ def capture_records(
         records = mask_struct_field(records, "value", mask)
     records = records.select("key", "value", "seq", F.col("pos").cast("int").alias("pos"))
     return set_schema_metadata(records, ["value"], schema_name, 1)
+
+
+def malformed_events(events: DataFrame, db: str, table: str) -> DataFrame:
+    """Events of one table that a capture job skips, one per seq, with the reason:
+    a missing or unknown op, a missing row image, or a row image without an id."""
+    image = row_image()
+    reason = (
+        F.when(F.col("op").isNull(), F.lit("missing op"))
+        .when(~F.col("op").isin(*CHANGE_OPS), F.lit("unknown op"))
+        .when(image.isNull(), F.lit("missing row image"))
+        .when(image.getField("id").isNull(), F.lit("row image without id"))
+    )
+    return (
+        events.filter(from_table(db, table))
+        .withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .dropDuplicates(["seq"])
+        .select(F.lit(table).alias("table_name"), "seq", "op", "reason")
+    )

@@ -403,3 +403,35 @@ FROM records
 UNION ALL
 SELECT key, NULL AS value, seq, 1 AS pos FROM records WHERE deleted = 'true'
 """
+
+
+SKIPPED_CHANGE_EVENTS_SQL = """
+WITH events AS (
+  SELECT DISTINCT ON (seq) 'customers' AS table_name, seq, op,
+         (CASE WHEN op = 'd' THEN "before" ELSE "after" END) IS NULL AS no_image,
+         (CASE WHEN op = 'd' THEN "before".id ELSE "after".id END) IS NULL AS no_id
+  FROM customer_cdc
+  WHERE struct_extract(source, 'db') = 'ecommerce' AND struct_extract(source, 'table') = 'customers'
+  UNION ALL
+  SELECT DISTINCT ON (seq) 'products', seq, op,
+         (CASE WHEN op = 'd' THEN "before" ELSE "after" END) IS NULL,
+         (CASE WHEN op = 'd' THEN "before".id ELSE "after".id END) IS NULL
+  FROM product_cdc
+  WHERE struct_extract(source, 'db') = 'ecommerce' AND struct_extract(source, 'table') = 'products'
+)
+SELECT * FROM (
+  SELECT table_name, seq, op,
+         CASE WHEN op IS NULL THEN 'missing op'
+              WHEN op NOT IN ('c', 'u', 'd') THEN 'unknown op'
+              WHEN no_image THEN 'missing row image'
+              WHEN no_id THEN 'row image without id' END AS reason
+  FROM events)
+WHERE reason IS NOT NULL
+"""
+
+
+def skipped_change_events(spark: SparkSession, base: str) -> DataFrame:
+    """Change events of both captured tables that capture skips, each with its reason."""
+    customers = cdc.malformed_events(inputs.customer_events(spark, base), inputs.DB, inputs.CUSTOMERS)
+    products = cdc.malformed_events(inputs.product_events(spark, base), inputs.DB, inputs.PRODUCTS)
+    return customers.unionByName(products)

@@ -4,6 +4,7 @@ load customer rows into the customers table under its rules."""
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptide.operators import intake, load
 from shoptide.plans import inputs
@@ -114,3 +115,30 @@ def checked_inserts(spark: SparkSession, base: str) -> DataFrame:
 def load_keyed_table(spark: SparkSession, base: str) -> DataFrame:
     """The customers table after loading the insert batch: existing rows plus accepted ones."""
     return load.loaded_table(inputs.customers(spark, base), checked_inserts(spark, base))
+
+
+LOAD_KEYED_TABLE_REJECTS_SQL = """
+WITH batch AS (
+  SELECT id, customer_name, customer_email, customer_address, card_number, level FROM customer_inserts
+), copies AS (
+  SELECT id, count(*) AS n FROM batch WHERE id IS NOT NULL GROUP BY id
+), checked AS (
+  SELECT b.*, concat_ws('; ',
+           CASE WHEN b.id IS NULL THEN 'id is null' END,
+           CASE WHEN s.id IS NOT NULL THEN 'id already in table' END,
+           CASE WHEN c.n > 1 THEN 'id repeated in batch' END,
+           CASE WHEN length(b.id) > 20 THEN 'id longer than 20' END,
+           CASE WHEN length(b.customer_name) > 60 THEN 'customer_name longer than 60' END,
+           CASE WHEN length(b.customer_email) > 60 THEN 'customer_email longer than 60' END,
+           CASE WHEN length(b.customer_address) > 80 THEN 'customer_address longer than 80' END,
+           CASE WHEN length(b.card_number) > 20 THEN 'card_number longer than 20' END,
+           CASE WHEN length(b.level) > 10 THEN 'level longer than 10' END) AS reasons
+  FROM batch b LEFT JOIN copies c ON b.id = c.id LEFT JOIN shop_customers s ON b.id = s.id
+)
+SELECT * FROM checked WHERE reasons <> ''
+"""
+
+
+def load_keyed_table_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Insert rows the customers table refuses, with every rule each one breaks."""
+    return load.rejected(checked_inserts(spark, base)).withColumn("reasons", F.array_join("reasons", "; "))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptide.operators import enrich, totals
 from shoptide.plans import inputs
 from shoptide.plans.capture import CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL, USABLE_CUSTOMER_EVENTS_SQL, USABLE_PRODUCT_EVENTS_SQL
-from shoptide.sources.topic import decode_orders, encode_orders
+from shoptide.sources.topic import decode_orders, encode_orders, quarantined
 
 # Orders at or above this amount are expensive; the below-limit job keeps the rest.
 EXPENSIVE_ORDER_LIMIT = 1000.00
@@ -231,3 +231,27 @@ def enriched_as_of_rows(spark: SparkSession, base: str, keep: tuple[str, ...] =
         inputs.time_bounds(spark, base),
     )
     return enrich.enriched_of(matched, keep)
+
+
+ORDER_LOG_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT "partition", "offset", key,
+         CASE WHEN value IS NULL THEN 'missing value'
+              WHEN ok IS NULL OR json_type(ok) <> 'OBJECT' THEN 'not a JSON object'
+              WHEN coalesce(json_type(ok, '$.id') <> 'VARCHAR', true) THEN 'id missing or not a string'
+              WHEN coalesce(json_type(ok, '$.total_amount') NOT IN ('DOUBLE', 'UBIGINT', 'BIGINT'), true)
+                THEN 'total_amount missing or not a number'
+              WHEN coalesce(json_type(ok, '$.product_id') <> 'VARCHAR', true) THEN 'product_id missing or not a string'
+              WHEN coalesce(json_type(ok, '$.product_quantity') NOT IN ('UBIGINT', 'BIGINT'), true)
+                OR TRY_CAST(json_extract(ok, '$.product_quantity') AS INTEGER) IS NULL
+                THEN 'product_quantity missing or not an int'
+              WHEN coalesce(json_type(ok, '$.customer_id') <> 'VARCHAR', true) THEN 'customer_id missing or not a string'
+         END AS reason
+  FROM (SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value) THEN value END AS ok FROM order_log))
+WHERE reason IS NOT NULL
+"""
+
+
+def order_log_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Orders-topic records set aside by decoding, with partition, offset, key and reason."""
+    return quarantined(inputs.order_records(spark, base))

@@ -38,6 +38,45 @@ def undecodable_records(records: DataFrame) -> DataFrame:
     return with_parsed_orders(records).filter(~F.col("decodes")).drop("order", "decodes")
 
 
+def _field_type(v, field: str):
+    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+
+
+def quarantine_reason() -> F.Column:
+    """Why a record does not decode (null for records that decode): the first failing
+    rule in the order value, JSON object, then each field in schema order. Evaluated only
+    for records that fail, so decodable records are parsed once."""
+    v = F.try_parse_json(F.col("value"))
+    amount = _field_type(v, "total_amount")
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("missing value"))
+        .when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not a JSON object"))
+        .when(F.coalesce(_field_type(v, "id") != "STRING", F.lit(True)), F.lit("id missing or not a string"))
+        .when(
+            F.coalesce(~(amount.isin("BIGINT", "DOUBLE", "FLOAT") | amount.startswith("DECIMAL")), F.lit(True)),
+            F.lit("total_amount missing or not a number"),
+        )
+        .when(F.coalesce(_field_type(v, "product_id") != "STRING", F.lit(True)), F.lit("product_id missing or not a string"))
+        .when(
+            F.coalesce(_field_type(v, "product_quantity") != "BIGINT", F.lit(True))
+            | F.try_variant_get(v, "$.product_quantity", "int").isNull(),
+            F.lit("product_quantity missing or not an int"),
+        )
+        .when(F.coalesce(_field_type(v, "customer_id") != "STRING", F.lit(True)), F.lit("customer_id missing or not a string"))
+        .otherwise(F.lit("does not fit the order schema"))
+    )
+    return F.when(~F.col("decodes"), reason)
+
+
+def quarantined(records: DataFrame) -> DataFrame:
+    """Undecodable records with partition, offset, key and the reason they were set aside."""
+    return (
+        with_parsed_orders(records)
+        .filter(~F.col("decodes"))
+        .select("partition", "offset", "key", quarantine_reason().alias("reason"))
+    )
+
+
 def encode_orders(orders: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
     """Typed orders as topic records keyed by order id, value as compact JSON."""
     return orders.select(
