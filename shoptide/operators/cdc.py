@@ -205,8 +205,29 @@ def change_counts(*tagged: tuple[str, DataFrame]) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("events"))
 
 
-def capture_records(
-    table: DataFrame,
+def _record_value(src: Column, columns: list[str], deleted: Column) -> Column:
+    return F.struct(*[src.getField(c).alias(c) for c in columns], deleted.alias("__deleted"))
+
+
+def _finish_records(records: DataFrame, schema_name: str, mask: str | None) -> DataFrame:
+    records = with_tombstones(records)
+    if mask:
+        records = mask_struct_field(records, "value", mask)
+    records = records.select("key", "value", "seq", F.col("pos").cast("int").alias("pos"))
+    return set_schema_metadata(records, ["value"], schema_name, 1)
+
+
+def snapshot_records(table: DataFrame, columns: list[str], schema_name: str, mask: str | None = None) -> DataFrame:
+    """The snapshot as topic records: key = id, value = the row, seq 0, pos 0."""
+    rows = table.select(
+        F.col("id").alias("key"),
+        _record_value(F.struct(*[F.col(c) for c in columns]), columns, F.lit("false")).alias("value"),
+        F.lit(0).cast("long").alias("seq"),
+    )
+    return _finish_records(rows, schema_name, mask)
+
+
+def change_records(
     events: DataFrame,
     db: str,
     table_name: str,
@@ -215,12 +236,9 @@ def capture_records(
     mask: str | None = None,
     observation: Observation | None = None,
 ) -> DataFrame:
-    """Records a capture job appends to a table's topic.
+    """Usable change events as topic records, each delete followed by a tombstone.
 
-    First the snapshot (seq 0, pos 0), then one record per usable event: key = image id,
-    value = the image with `__deleted`, each delete followed by a tombstone (pos 1, null
-    value). With `mask`, that field of the value is masked. The value carries the record's
-    schema name and version 1 as metadata. Order records by (seq, pos).
+    When `observation` is given it counts the table's skipped (malformed) and kept events.
     """
     scoped = events
     if observation is not None:
@@ -231,26 +249,36 @@ def capture_records(
             F.count(F.when(in_table & ~usable, 1)).alias("skipped"),
             F.count(F.when(in_table & usable, 1)).alias("kept"),
         )
-
-    def value_of(src: Column, deleted: Column) -> Column:
-        return F.struct(*[src.getField(c).alias(c) for c in columns], deleted.alias("__deleted"))
-
-    snap = table.select(
-        F.col("id").alias("key"),
-        value_of(F.struct(*[F.col(c) for c in columns]), F.lit("false")).alias("value"),
-        F.lit(0).cast("long").alias("seq"),
-    )
-    usable_rows = usable_events(scoped, db, table_name)
-    changes = usable_rows.select(
+    rows = usable_events(scoped, db, table_name).select(
         F.col("id").alias("key"),
-        value_of(F.col("image"), F.when(F.col("deleted"), F.lit("true")).otherwise(F.lit("false"))).alias("value"),
+        _record_value(F.col("image"), columns, F.when(F.col("deleted"), F.lit("true")).otherwise(F.lit("false"))).alias(
+            "value"
+        ),
         "seq",
     )
-    records = with_tombstones(snap.unionByName(changes))
-    if mask:
-        records = mask_struct_field(records, "value", mask)
-    records = records.select("key", "value", "seq", F.col("pos").cast("int").alias("pos"))
-    return set_schema_metadata(records, ["value"], schema_name, 1)
+    return _finish_records(rows, schema_name, mask)
+
+
+def capture_records(
+    table: DataFrame,
+    events: DataFrame,
+    db: str,
+    table_name: str,
+    columns: list[str],
+    schema_name: str,
+    mask: str | None = None,
+    observation: Observation | None = None,
+) -> DataFrame:
+    """Records a capture job appends to a table's topic.
+
+    First the snapshot (seq 0, pos 0), then one record per usable event: key = image id,
+    value = the image with `__deleted`, each delete followed by a tombstone (pos 1, null
+    value). With `mask`, that field of the value is masked. The value carries the record's
+    schema name and version 1 as metadata. Order records by (seq, pos).
+    """
+    snap = snapshot_records(table, columns, schema_name, mask)
+    changes = change_records(events, db, table_name, columns, schema_name, mask, observation)
+    return snap.unionByName(changes)
 
 
 def malformed_events(events: DataFrame, db: str, table: str) -> DataFrame:

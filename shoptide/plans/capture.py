@@ -435,3 +435,16 @@ def skipped_change_events(spark: SparkSession, base: str) -> DataFrame:
     customers = cdc.malformed_events(inputs.customer_events(spark, base), inputs.DB, inputs.CUSTOMERS)
     products = cdc.malformed_events(inputs.product_events(spark, base), inputs.DB, inputs.PRODUCTS)
     return customers.unionByName(products)
+
+
+def skipped_event_counts(spark: SparkSession, base: str) -> dict[str, int]:
+    """Malformed change events of each captured table, counted while capturing."""
+    out = {}
+    for name, events in (
+        (inputs.CUSTOMERS, inputs.customer_events(spark, base)),
+        (inputs.PRODUCTS, inputs.product_events(spark, base)),
+    ):
+        obs = Observation(f"skipped_{name}")
+        cdc.well_formed_events(events, inputs.DB, name, obs).write.format("noop").mode("overwrite").save()
+        out[name] = cdc.report_skipped(obs, name)
+    return out

@@ -8,7 +8,6 @@ write names its version, so repeating a write (same version, same updates) chang
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptide.sources.batches import path_exists
 
@@ -57,7 +56,3 @@ def next_version(spark: SparkSession, root: str) -> int:
     versions = committed_versions(spark, root)
     return versions[-1] + 1 if versions else 0
 
-
-def with_key_hash(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """A stable bucket of the key, for laying out large collections by key."""
-    return df.withColumn("key_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))

@@ -155,3 +155,9 @@ def test_decode_quarantines_bad_records(spark, base):
 
 def test_malformed_events_are_skipped(spark, base):
     assert rows(capture.cdc_skip_malformed(spark, base), "seq", "op") == [(20, "u"), (30, "d"), (40, "d"), (41, "c")]
+
+
+def test_skipped_events_are_counted_and_explained(spark, base):
+    assert capture.skipped_event_counts(spark, base) == {"customers": 2, "products": 0}
+    got = rows(capture.skipped_change_events(spark, base), "table_name", "seq", "op", "reason")
+    assert got == [("customers", 42, "x", "unknown op"), ("customers", 43, "u", "missing row image")]
