@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from shoptide.operators import intake, load
 from shoptide.plans import inputs
@@ -142,3 +143,32 @@ SELECT * FROM checked WHERE reasons <> ''
 def load_keyed_table_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Insert rows the customers table refuses, with every rule each one breaks."""
     return load.rejected(checked_inserts(spark, base)).withColumn("reasons", F.array_join("reasons", "; "))
+
+
+def run_order_intake(spark: SparkSession, base: str, orders_out: str, dead_letters_out: str, clock: Column | None = None) -> dict:
+    """The intake job: append valid orders (keyed by order id) and dead letters (null
+    key) from one classification of the requests; a failed write fails the run.
+
+    Returns the counts written, which always add up to the requests read.
+    """
+    rows = classified(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = intake.orders_of(rows).withColumn("key", F.col("id"))
+        valid.write.mode("append").parquet(orders_out)
+        letters = intake.dead_letters_of(rows, clock).withColumn("key", F.lit(None).cast("string"))
+        letters.write.mode("append").parquet(dead_letters_out)
+        return intake.reconcile(rows).first().asDict()
+    finally:
+        rows.unpersist()
+
+
+def run_keyed_load(spark: SparkSession, base: str, table_out: str, quarantine_out: str) -> dict:
+    """The load job: write the customers table with the accepted inserts, and the
+    rejected rows with their reasons; existing rows are written unchanged."""
+    checked = checked_inserts(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        load.loaded_table(inputs.customers(spark, base), checked).write.mode("append").parquet(table_out)
+        load.rejected(checked).write.mode("append").parquet(quarantine_out)
+        return {"accepted": load.accepted(checked).count(), "rejected": load.rejected(checked).count()}
+    finally:
+        checked.unpersist()
