@@ -155,6 +155,13 @@ def topic_typed_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return decode_orders(encode_orders(once))
 
 
+def write_typed_topic(spark: SparkSession, base: str, topic_out: str) -> DataFrame:
+    """Encode the decoded orders back to serialized records under the order schema, write
+    them as a topic at `topic_out`, and return them decoded again from what was written."""
+    encode_orders(inputs.decoded(spark, base)).write.mode("append").parquet(topic_out)
+    return decode_orders(spark.read.parquet(topic_out))
+
+
 def join_customers(spark: SparkSession, base: str) -> DataFrame:
     """Decoded orders with their current customer's name and address."""
     joined = enrich.join_customers(inputs.decoded(spark, base), inputs.current_customers(spark, base))

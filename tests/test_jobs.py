@@ -5,7 +5,9 @@ import uuid
 
 import pytest
 
-from shoptide.plans import intake, totals
+from shoptide.plans import capture, intake, totals
+from shoptide.plans import orders as orders_jobs
+from shoptide.schemas import CUSTOMER_SCHEMA_NAME
 from shoptide.sources.collection import committed_versions, read_current
 from tests.compare import diff, duck
 
@@ -52,3 +54,18 @@ def test_totals_collection_publishes_versions(spark, base, out):
     assert totals.publish_totals_collection(spark, base, root) == 1
     assert committed_versions(spark, root) == [0, 1]
     assert sorted(read_current(spark, root).collect()) == sorted(first.collect())
+
+
+def test_typed_topic_written_and_read_back(spark, base, out):
+    back = orders_jobs.write_typed_topic(spark, base, f"{out}/topic")
+    only_spark, only_duck = diff(back, duck(base), orders_jobs.ORDER_LOG_DECODE_SQL)
+    assert not only_spark and not only_duck
+
+
+def test_schema_label_survives_a_written_table(spark, base, out):
+    labelled = capture.set_schema_metadata(spark, base)
+    labelled.write.parquet(f"{out}/labelled")
+    back = spark.read.parquet(f"{out}/labelled")
+    for field in back.schema.fields:
+        if field.name != "seq":
+            assert field.metadata == {"schema.name": CUSTOMER_SCHEMA_NAME, "schema.version": 1}
