@@ -128,11 +128,11 @@ def amount_quantiles(orders: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99)
 def heavy_hitters(orders: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Customers placing at least `threshold` of all orders, with their share.
 
-    Counts fold per task before the shuffle; the total is a scalar subquery, so no row
-    ever meets every other row.
+    Counts fold per task before the shuffle; the total is a scalar subquery summing those
+    counts, which reuses their shuffle instead of reading the orders again.
     """
     counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = orders.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("_n")).scalar()
     return counts.filter(F.col("_n") >= F.lit(threshold) * total).select(
         "customer_id", (F.col("_n") / total).cast("double").alias("share")
     )

@@ -82,7 +82,7 @@ def enriched(spark: SparkSession, base: str, keep: tuple[str, ...] = ("partition
 
 def time_bounds(spark: SparkSession, base: str) -> list[int]:
     """Cut points of the orders topic's record times (microseconds), from one column."""
-    times = order_records(spark, base).select(F.unix_micros("timestamp").alias("t"))
+    times = read_table(spark, base, "order_log").select(F.unix_micros("timestamp").alias("t"))
     return quantile_bounds(times, "t", scan_ranges(spark))
 
 
