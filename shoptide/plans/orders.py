@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptide.operators import enrich, totals
 from shoptide.plans import inputs
 from shoptide.plans.capture import CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL, USABLE_CUSTOMER_EVENTS_SQL, USABLE_PRODUCT_EVENTS_SQL
-from shoptide.sources.topic import decode_orders, encode_orders, quarantined
+from shoptide.sources.topic import decode_orders, encode_orders, quarantined, read_typed, write_typed
 
 # Orders at or above this amount are expensive; the below-limit job keeps the rest.
 EXPENSIVE_ORDER_LIMIT = 1000.00
@@ -155,10 +155,17 @@ def topic_typed_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return decode_orders(encode_orders(once))
 
 
-def write_typed_topic(spark: SparkSession, base: str, topic_out: str) -> DataFrame:
+def write_typed_topic(spark: SparkSession, base: str, topic_out: str, codec: str = "json") -> DataFrame:
     """Encode the decoded orders back to serialized records under the order schema, write
-    them as a topic at `topic_out`, and return them decoded again from what was written."""
-    encode_orders(inputs.decoded(spark, base)).write.mode("append").parquet(topic_out)
+    them as a topic at `topic_out`, and return them decoded again from what was written.
+
+    codec "json": keyed records with a JSON value; codec "avro": Avro container files.
+    """
+    decoded = inputs.decoded(spark, base)
+    if codec == "avro":
+        write_typed(decoded, topic_out)
+        return read_typed(spark, topic_out)
+    encode_orders(decoded).write.mode("append").parquet(topic_out)
     return decode_orders(spark.read.parquet(topic_out))
 
 

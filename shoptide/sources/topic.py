@@ -8,13 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoptide.functions.orders import with_order_fields
 from shoptide.functions.records import compact_json
-from shoptide.schemas import ORDER_COLUMNS
+from shoptide.schemas import ORDER, ORDER_COLUMNS
 
 ORDERS_TOPIC = "demo.ecommerce.orders"
 
+# Avro container files, by the data source's class name, which resolves wherever the Avro
+# module is on the classpath even when its short name is not registered.
+AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
+
 
 def with_parsed_orders(records: DataFrame) -> DataFrame:
     """Adds `order` (the typed order) and `decodes` (whether the payload fits the schema)."""
@@ -86,3 +91,16 @@ def encode_orders(orders: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
         "partition",
         "offset",
     )
+
+
+def write_typed(orders: DataFrame, path: str, fmt: str = AVRO) -> None:
+    """Serialize typed orders (with partition and offset) under the order schema."""
+    orders.select("partition", "offset", *ORDER_COLUMNS).write.mode("append").format(fmt).save(path)
+
+
+def read_typed(spark, path: str, fmt: str = AVRO) -> DataFrame:
+    """Typed orders read back from serialized records, with the declared order schema."""
+    schema = T.StructType(
+        [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), *ORDER.fields]
+    )
+    return spark.read.format(fmt).schema(schema).load(path).select("partition", "offset", *ORDER_COLUMNS)

@@ -56,8 +56,9 @@ def test_totals_collection_publishes_versions(spark, base, out):
     assert sorted(read_current(spark, root).collect()) == sorted(first.collect())
 
 
-def test_typed_topic_written_and_read_back(spark, base, out):
-    back = orders_jobs.write_typed_topic(spark, base, f"{out}/topic")
+@pytest.mark.parametrize("codec", ["json", "avro"])
+def test_typed_topic_written_and_read_back(spark, base, out, codec):
+    back = orders_jobs.write_typed_topic(spark, base, f"{out}/topic", codec)
     only_spark, only_duck = diff(back, duck(base), orders_jobs.ORDER_LOG_DECODE_SQL)
     assert not only_spark and not only_duck
 
