@@ -90,3 +90,39 @@ def test_upsert_last_update_wins_and_is_idempotent(spark, ups):
             expected[k] = v
     assert {r._id: r.v for r in once.collect()} == expected
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+enriched_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["hot", "hot", "hot", "a", "b"]),
+        st.integers(min_value=0, max_value=20),
+        st.integers(min_value=-500, max_value=50_000).map(lambda c: c / 100),
+    ),
+    min_size=1,
+    max_size=80,
+)
+
+
+@settings(max_examples=6, deadline=None)
+@given(enriched_rows)
+def test_last_running_total_equals_total(spark, rows):
+    import datetime as dt
+
+    from shoptide.functions.buckets import quantile_bounds
+    from shoptide.operators import totals
+
+    start = dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
+    data = [(c, f"{c}-{i}", amount, 0, i, start + dt.timedelta(minutes=m)) for i, (c, m, amount) in enumerate(rows)]
+    df = spark.createDataFrame(
+        data, "customer_id string, customer_name string, total_amount double, partition int, offset long, timestamp timestamp"
+    )
+    bounds = quantile_bounds(df.select(F.unix_micros("timestamp").alias("t")), "t", 4)
+    running = totals.running_totals(df, bounds).collect()
+    last = {}
+    for r in running:
+        if r.customer_id not in last or r.num_orders > last[r.customer_id].num_orders:
+            last[r.customer_id] = r
+    folded = {r.customer_id: r for r in totals.customer_totals(df).collect()}
+    assert {k: (v.num_orders, v.total_amount, v.customer_name) for k, v in last.items()} == {
+        k: (v.num_orders, v.total_amount, v.customer_name) for k, v in folded.items()
+    }
