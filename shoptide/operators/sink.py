@@ -92,3 +92,17 @@ def reconcile(stored: DataFrame, computed: DataFrame) -> DataFrame:
             "computed_amount",
         )
     )
+
+
+def changed_documents(updates: DataFrame, value_columns: list[str]) -> DataFrame:
+    """The last update per key as document rows: the values, with `_deleted` set (and
+    null values) for a delete. These are the rows a keyed table publishes for a batch."""
+    last = last_update_per_key(updates)
+    return last.select(
+        "_id", *[F.col("value").getField(c).alias(c) for c in value_columns], F.col("_delete").alias("_deleted")
+    )
+
+
+def as_documents(rows: DataFrame, value_columns: list[str]) -> DataFrame:
+    """Stored documents with the `_deleted` marker a keyed table keeps (all live)."""
+    return rows.select("_id", *value_columns, F.lit(False).alias("_deleted"))

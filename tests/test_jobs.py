@@ -8,7 +8,6 @@ import pytest
 from shoptide.plans import capture, intake, totals
 from shoptide.plans import orders as orders_jobs
 from shoptide.schemas import CUSTOMER_SCHEMA_NAME
-from shoptide.sources.collection import committed_versions, read_current
 from tests.compare import diff, duck
 
 
@@ -46,14 +45,14 @@ def test_keyed_load_writes_table_and_quarantine(spark, base, out):
 
 def test_totals_collection_publishes_versions(spark, base, out):
     root = f"{out}/docs"
-    assert totals.publish_totals_collection(spark, base, root) == 0
-    first = read_current(spark, root)
+    assert totals.publish_totals_collection(spark, base, root, 1)
+    first = totals.collection_documents(spark, root)
     only_spark, only_duck = diff(first, duck(base), totals.TOTALS_SINK_SQL)
     assert not only_spark and not only_duck
-    # Applying the same updates again publishes an equal version.
-    assert totals.publish_totals_collection(spark, base, root) == 1
-    assert committed_versions(spark, root) == [0, 1]
-    assert sorted(read_current(spark, root).collect()) == sorted(first.collect())
+    # The same version again is skipped; the same updates as a new version change nothing.
+    assert not totals.publish_totals_collection(spark, base, root, 1)
+    assert totals.publish_totals_collection(spark, base, root, 2)
+    assert sorted(totals.collection_documents(spark, root).collect()) == sorted(first.collect())
 
 
 @pytest.mark.parametrize("codec", ["json", "avro"])
