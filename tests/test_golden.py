@@ -13,6 +13,7 @@ SRC = {"db": "ecommerce", "table": "customers"}
 
 
 def cust(cid, name, addr, card):
+    # Names, addresses and card numbers here are made up for the test.
     return (cid, name, f"{cid}@example.test", addr, card, "gold")
 
 

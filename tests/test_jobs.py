@@ -13,7 +13,11 @@ from tests.compare import diff, duck
 
 @pytest.fixture(scope="module")
 def base(data_dir):
-    return os.path.join(data_dir, "odd")
+    # The odd tables (nulls, repeated rows and keys) sit beside the scale folders.
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"no tables at {folder}")
+    return folder
 
 
 @pytest.fixture
