@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from shoptide.operators import enrich, totals
 from shoptide.plans import inputs
@@ -269,3 +270,25 @@ WHERE reason IS NOT NULL
 def order_log_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Orders-topic records set aside by decoding, with partition, offset, key and reason."""
     return quarantined(inputs.order_records(spark, base))
+
+
+def run_enrichment(spark: SparkSession, base: str, enriched_out: str, dead_letters_out: str, quarantine_out: str) -> dict:
+    """The enrichment job over the whole topic: enriched orders keyed by order id, a dead
+    letter for every match missing a required field, and the undecodable records."""
+    records = inputs.order_records(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        matched = enrich.lookup(
+            decode_orders(records, ("timestamp",)), inputs.current_customers(spark, base), inputs.current_products(spark, base)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        keep = ("partition", "offset", "timestamp")
+        enrich.enriched_of(matched, keep).withColumn("key", F.col("id")).write.mode("append").parquet(enriched_out)
+        enrich.incomplete_of(matched, ("partition", "offset")).write.mode("append").parquet(dead_letters_out)
+        quarantined(records).write.mode("append").parquet(quarantine_out)
+        matched.unpersist()
+        return {
+            "enriched": spark.read.parquet(enriched_out).count(),
+            "dead_letters": spark.read.parquet(dead_letters_out).count(),
+            "quarantined": spark.read.parquet(quarantine_out).count(),
+        }
+    finally:
+        records.unpersist()

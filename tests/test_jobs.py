@@ -73,3 +73,18 @@ def test_schema_label_survives_a_written_table(spark, base, out):
     for field in back.schema.fields:
         if field.name != "seq":
             assert field.metadata == {"schema.name": CUSTOMER_SCHEMA_NAME, "schema.version": 1}
+
+
+def test_enrichment_job_routes_every_decoded_match(spark, base, out):
+    counts = orders_jobs.run_enrichment(spark, base, f"{out}/enriched", f"{out}/dead", f"{out}/quarantine")
+    enriched = spark.read.parquet(f"{out}/enriched").drop("key", "timestamp")
+    only_spark, only_duck = diff(enriched, duck(base), orders_jobs.ENRICHED_ORDERS_SQL)
+    assert not only_spark and not only_duck
+    only_spark, only_duck = diff(
+        spark.read.parquet(f"{out}/quarantine"), duck(base), orders_jobs.ORDER_LOG_QUARANTINE_SQL
+    )
+    assert not only_spark and not only_duck
+    matched = orders_jobs.join_customers(spark, base).join(
+        capture.product_latest(spark, base).withColumnRenamed("id", "product_id"), "product_id"
+    )
+    assert counts["enriched"] + counts["dead_letters"] == matched.count()
