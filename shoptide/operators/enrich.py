@@ -92,6 +92,17 @@ def incomplete_of(matched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+class IncompleteRecordError(ValueError):
+    """Matched orders whose customer or product lacks a field the enriched record requires."""
+
+
+def require_complete(matched: DataFrame) -> None:
+    """Raise when any matched order would form an incomplete enriched record."""
+    missing = matched.filter(~_complete()).count()
+    if missing:
+        raise IncompleteRecordError(f"{missing} matched orders lack a required customer or product field")
+
+
 def enrich(orders: DataFrame, customers: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched orders against the current customer and product tables."""
     return enriched_of(lookup(orders, customers, products), keep)

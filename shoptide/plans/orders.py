@@ -272,14 +272,24 @@ def order_log_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return quarantined(inputs.order_records(spark, base))
 
 
-def run_enrichment(spark: SparkSession, base: str, enriched_out: str, dead_letters_out: str, quarantine_out: str) -> dict:
+def run_enrichment(
+    spark: SparkSession,
+    base: str,
+    enriched_out: str,
+    dead_letters_out: str,
+    quarantine_out: str,
+    fail_on_incomplete: bool = False,
+) -> dict:
     """The enrichment job over the whole topic: enriched orders keyed by order id, a dead
-    letter for every match missing a required field, and the undecodable records."""
+    letter for every match missing a required field (or, with `fail_on_incomplete`, the
+    job fails before writing), and the undecodable records."""
     records = inputs.order_records(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         matched = enrich.lookup(
             decode_orders(records, ("timestamp",)), inputs.current_customers(spark, base), inputs.current_products(spark, base)
         ).persist(StorageLevel.MEMORY_AND_DISK)
+        if fail_on_incomplete:
+            enrich.require_complete(matched)
         keep = ("partition", "offset", "timestamp")
         enrich.enriched_of(matched, keep).withColumn("key", F.col("id")).write.mode("append").parquet(enriched_out)
         enrich.incomplete_of(matched, ("partition", "offset")).write.mode("append").parquet(dead_letters_out)

@@ -162,3 +162,12 @@ def test_skipped_events_are_counted_and_explained(spark, base):
     assert capture.skipped_event_counts(spark, base) == {"customers": 2, "products": 0}
     got = rows(capture.skipped_change_events(spark, base), "table_name", "seq", "op", "reason")
     assert got == [("customers", 42, "x", "unknown op"), ("customers", 43, "u", "missing row image")]
+
+
+def test_enrichment_can_fail_on_incomplete_matches(spark, base, tmp_path):
+    from shoptide.operators.enrich import IncompleteRecordError
+
+    with pytest.raises(IncompleteRecordError):
+        orders.run_enrichment(spark, base, str(tmp_path / "e"), str(tmp_path / "d"), str(tmp_path / "q"), fail_on_incomplete=True)
+    counts = orders.run_enrichment(spark, base, str(tmp_path / "e2"), str(tmp_path / "d2"), str(tmp_path / "q2"))
+    assert counts == {"enriched": 3, "dead_letters": 2, "quarantined": 4}
