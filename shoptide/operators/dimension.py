@@ -85,6 +85,20 @@ def history(table: DataFrame, usable: DataFrame, columns: list[str], bounds: lis
     )
 
 
+def deletions(usable: DataFrame, columns: list[str]) -> DataFrame:
+    """Keys whose latest usable event is a delete: id, the deleted row's other columns,
+    and the delete's seq and commit time. A grouped max folds map-side."""
+    latest = usable.groupBy("id").agg(
+        F.max_by(F.struct("deleted", "seq", F.col("source.ts_ms").alias("ts_ms"), "image"), "seq").alias("_l")
+    )
+    return latest.filter(F.col("_l.deleted")).select(
+        "id",
+        *[F.col("_l.image").getField(c).alias(c) for c in columns if c != "id"],
+        F.col("_l.seq").alias("deleted_seq"),
+        F.timestamp_millis(F.col("_l.ts_ms")).alias("deleted_at"),
+    )
+
+
 def price_changes(usable: DataFrame, cost_field: str = "product_cost") -> DataFrame:
     """Updates whose cost changed, null-safely: seq, id, old_cost, new_cost, changed_at (ms)."""
     old = F.col("before").getField(cost_field)

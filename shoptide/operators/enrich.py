@@ -128,7 +128,7 @@ def _null_of(df: DataFrame, *cols: str):
     return F.lit(None).cast(df.select(F.struct(*cols).alias("s")).schema["s"].dataType)
 
 
-def _as_of_lookup(
+def as_of_lookup(
     facts: DataFrame,
     fact_key: str,
     fact_time: str,
@@ -202,5 +202,5 @@ def enrich_as_of(
 ) -> DataFrame:
     """Enriched orders, each seeing the customer and product versions current at its own
     `time_col`. A customer deleted by then is a miss; recreated later, it matches again."""
-    with_customer = _as_of_lookup(orders, "customer_id", time_col, customer_versions, customer_columns, bounds)
-    return _as_of_lookup(with_customer, "product_id", time_col, product_versions, product_columns, bounds)
+    with_customer = as_of_lookup(orders, "customer_id", time_col, customer_versions, customer_columns, bounds)
+    return as_of_lookup(with_customer, "product_id", time_col, product_versions, product_columns, bounds)

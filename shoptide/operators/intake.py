@@ -89,6 +89,35 @@ def dead_letters_of(classified: DataFrame, clock: Column | None = None) -> DataF
     )
 
 
+def reject_kind() -> Column:
+    """A coarse reason for a rejected request: non-positive quantity, missing field,
+    unknown product or amount not computable; null for an order."""
+    missing = (
+        F.col("id").isNull() | F.col("customer_id").isNull() | F.col("product_id").isNull() | F.col("product_quantity").isNull()
+    )
+    return (
+        F.when(F.col("outcome") == ORDER, F.lit(None).cast("string"))
+        .when(missing, F.lit("missing field"))
+        .when(F.col("failure").startswith("Unknown product"), F.lit("unknown product"))
+        .when(F.col("outcome") == FAILURE, F.lit("amount not computable"))
+        .otherwise(F.lit("non-positive quantity"))
+    )
+
+
+def hour_of(ts: Column) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_micros((F.floor(F.unix_micros(ts) / 3_600_000_000) * 3_600_000_000).cast("long"))
+
+
+def reject_summary(classified: DataFrame, time_col: str = "requested_at") -> DataFrame:
+    """Rejected requests per UTC hour of their request time and kind of rejection."""
+    return (
+        classified.filter(F.col("outcome") != ORDER)
+        .groupBy(hour_of(F.col(time_col)).alias("hour"), reject_kind().alias("kind"))
+        .agg(F.count(F.lit(1)).alias("dead_letters"))
+    )
+
+
 def reconcile(classified: DataFrame) -> DataFrame:
     """One row counting requests and where they went, in a single pass."""
     return classified.agg(

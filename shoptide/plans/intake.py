@@ -172,3 +172,23 @@ def run_keyed_load(spark: SparkSession, base: str, table_out: str, quarantine_ou
         return {"accepted": load.accepted(checked).count(), "rejected": load.rejected(checked).count()}
     finally:
         checked.unpersist()
+
+
+DEAD_LETTER_SUMMARY_SQL = "WITH " + PRICED_SQL.replace(
+    "SELECT r.id, r.customer_id,", "SELECT r.id, r.requested_at, r.customer_id,", 1
+) + """
+SELECT make_timestamp(CAST(floor(epoch_us(requested_at) / 3600000000) AS BIGINT) * 3600000000) AS hour,
+       CASE WHEN id IS NULL OR customer_id IS NULL OR product_id IS NULL OR product_quantity IS NULL THEN 'missing field'
+            WHEN NOT buildable THEN 'unknown product'
+            WHEN abs(x) >= 1e20 THEN 'amount not computable'
+            ELSE 'non-positive quantity' END AS kind,
+       count(*) AS dead_letters
+FROM priced
+WHERE NOT buildable OR product_quantity <= 0 OR abs(x) >= 1e20
+GROUP BY ALL
+"""
+
+
+def dead_letter_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Dead letters per UTC hour of request time and kind of rejection, to watch reject rates."""
+    return intake.reject_summary(classified(spark, base))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from shoptide.functions.money import floor_to_cents
 from shoptide.operators import enrich, totals
 from shoptide.plans import inputs
 from shoptide.plans.capture import CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL, USABLE_CUSTOMER_EVENTS_SQL, USABLE_PRODUCT_EVENTS_SQL
@@ -302,3 +303,36 @@ def run_enrichment(
         }
     finally:
         records.unpersist()
+
+
+PRODUCT_COST_AT_ORDER_SQL = "WITH " + ENRICHED_AS_OF_CTES + """
+SELECT o."partition", o."offset", o.id, o.product_id, o.product_quantity, o.total_amount,
+       pv.product_cost AS cost_at_order,
+       """ + FLOOR_CENTS_SQL.format(x="(o.product_quantity * coalesce(pv.product_cost, 0.0))") + """ AS repriced,
+       o.total_amount = """ + FLOOR_CENTS_SQL.format(x="(o.product_quantity * coalesce(pv.product_cost, 0.0))") + """ AS matches
+FROM decoded o JOIN with_product p USING ("partition", "offset")
+WHERE NOT pv.deleted
+"""
+
+
+def product_cost_at_order(spark: SparkSession, base: str) -> DataFrame:
+    """Each decoded order with the catalogue cost current at its own time, the amount that
+    cost prices it at (a missing cost as 0.0, as intake prices), and whether they agree."""
+    orders = inputs.decoded(spark, base, keep=("timestamp",))
+    prod = enrich.timed_versions(
+        inputs.products(spark, base), inputs.usable_product_events(spark, base, distinct=False),
+        ["id", "product_name", "product_cost"],
+    )
+    priced = enrich.as_of_lookup(orders, "product_id", "timestamp", prod, ["id", "product_cost"], inputs.time_bounds(spark, base))
+    repriced = floor_to_cents(F.col("product_quantity"), F.coalesce(F.col("product_cost"), F.lit(0.0)))
+    return priced.select(
+        "partition",
+        "offset",
+        "id",
+        "product_id",
+        "product_quantity",
+        "total_amount",
+        F.col("product_cost").alias("cost_at_order"),
+        repriced.alias("repriced"),
+        (F.col("total_amount") == repriced).alias("matches"),
+    )
