@@ -37,6 +37,12 @@ def event_id() -> Column:
     return F.coalesce(F.col("after.id"), F.col("before.id"))
 
 
+def image_id() -> Column:
+    """Key of an event's row image as captured: after.id, or before.id when there is no
+    after image (a delete)."""
+    return F.when(F.col("after").isNotNull(), F.col("after.id")).otherwise(F.col("before.id"))
+
+
 def is_usable() -> Column:
     """A create, update or delete whose row image carries an id."""
     return F.col("op").isin(*CHANGE_OPS) & row_image().getField("id").isNotNull()
@@ -150,7 +156,7 @@ def change_feed(table: DataFrame, events: DataFrame, db: str, table_name: str, c
     snap = snapshot_events(table, columns, seq_below(scoped)).select(
         "seq", "op", "id", F.lit(None).cast(events.schema["before"].dataType).alias("before"), "after"
     )
-    changes = scoped.dropDuplicates(["seq"]).select("seq", "op", event_id().alias("id"), "before", "after")
+    changes = scoped.dropDuplicates(["seq"]).select("seq", "op", image_id().alias("id"), "before", "after")
     return snap.unionByName(changes)
 
 

@@ -366,7 +366,9 @@ SELECT least(CAST(0 AS BIGINT), coalesce((SELECT min(seq) FROM changes) - 1, 0))
         'customer_address': customer_address, 'card_number': card_number, 'level': level}} AS "after"
 FROM shop_customers
 UNION ALL
-SELECT DISTINCT ON (seq) seq, op, coalesce("after".id, "before".id) AS id, "before", "after" FROM changes
+SELECT DISTINCT ON (seq) seq, op, CASE WHEN "after" IS NOT NULL THEN "after".id ELSE "before".id END AS id,
+       "before", "after"
+FROM changes
 """
 
 CDC_CUSTOMERS_SQL = "WITH " + USABLE_CUSTOMER_EVENTS_SQL + """,
