@@ -8,12 +8,11 @@ partition split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.scan import Running, prefix_scan
 
-ENRICHED_COLUMNS = ["id", "purchased_item", "total_amount", "customer_id", "customer_name", "delivery_address"]
 REQUIRED_MESSAGE = "Enriched order is missing a required field"
 
 
@@ -63,7 +62,7 @@ def _enriched_projection() -> list:
     ]
 
 
-def _complete() -> F.Column:
+def _complete() -> Column:
     return (
         F.col("customer_name").isNotNull()
         & F.col("customer_address").isNotNull()

@@ -6,7 +6,7 @@ A topic record has `key`, `value` (JSON text), `topic`, `partition`, `offset` an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,11 +43,11 @@ def undecodable_records(records: DataFrame) -> DataFrame:
     return with_parsed_orders(records).filter(~F.col("decodes")).drop("order", "decodes")
 
 
-def _field_type(v, field: str):
+def _field_type(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
 
-def quarantine_reason() -> F.Column:
+def quarantine_reason() -> Column:
     """Why a record does not decode (null for records that decode): the first failing
     rule in the order value, JSON object, then each field in schema order. Evaluated only
     for records that fail, so decodable records are parsed once."""
@@ -98,7 +98,7 @@ def write_typed(orders: DataFrame, path: str, fmt: str = AVRO) -> None:
     orders.select("partition", "offset", *ORDER_COLUMNS).write.mode("append").format(fmt).save(path)
 
 
-def read_typed(spark, path: str, fmt: str = AVRO) -> DataFrame:
+def read_typed(spark: SparkSession, path: str, fmt: str = AVRO) -> DataFrame:
     """Typed orders read back from serialized records, with the declared order schema."""
     schema = T.StructType(
         [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), *ORDER.fields]
