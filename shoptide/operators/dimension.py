@@ -112,6 +112,17 @@ def price_changes(usable: DataFrame, cost_field: str = "product_cost") -> DataFr
     )
 
 
+def field_changes(usable: DataFrame, field: str) -> DataFrame:
+    """Updates whose `field` changed between the before and after images, null-safely:
+    seq, id, old and new value, and the commit time in epoch milliseconds."""
+    old = F.col("before").getField(field)
+    new = F.col("after").getField(field)
+    return usable.filter((F.col("op") == "u") & ~old.eqNullSafe(new)).select(
+        "seq", F.col("after.id").alias("id"), old.alias(f"old_{field}"), new.alias(f"new_{field}"),
+        F.col("source.ts_ms").alias("changed_at"),
+    )
+
+
 def store_keys(**stores: DataFrame) -> DataFrame:
     """Keys held by each named lookup store: store, key."""
     frames = [df.select(F.lit(name).alias("store"), F.col("id").alias("key")) for name, df in stores.items()]

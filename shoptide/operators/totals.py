@@ -164,3 +164,4 @@ def price_drift(enriched: DataFrame) -> DataFrame:
         .filter(~F.col("total_amount").eqNullSafe(F.col("repriced")))
         .select("partition", "offset", "id", "total_amount", "repriced")
     )
+

@@ -450,3 +450,18 @@ def skipped_event_counts(spark: SparkSession, base: str) -> dict[str, int]:
         cdc.well_formed_events(events, inputs.DB, name, obs).write.format("noop").mode("overwrite").save()
         out[name] = cdc.report_skipped(obs, name)
     return out
+
+
+LEVEL_CHANGES_SQL = "WITH " + USABLE_CUSTOMER_EVENTS_SQL.replace(
+    "SELECT DISTINCT ON (seq) seq, op,", 'SELECT DISTINCT ON (seq) seq, op, "before", "after",', 1
+) + """
+SELECT seq, "after".id AS id, "before".level AS old_level, "after".level AS new_level,
+       struct_extract(source, 'ts_ms') AS changed_at
+FROM usable_customer_events
+WHERE op = 'u' AND "before".level IS DISTINCT FROM "after".level
+"""
+
+
+def level_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Customer updates that change the level, from and to, to follow loyalty moves."""
+    return dimension.field_changes(inputs.usable_customer_events(spark, base), "level")

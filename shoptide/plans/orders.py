@@ -336,3 +336,4 @@ def product_cost_at_order(spark: SparkSession, base: str) -> DataFrame:
         repriced.alias("repriced"),
         (F.col("total_amount") == repriced).alias("matches"),
     )
+
