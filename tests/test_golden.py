@@ -171,3 +171,10 @@ def test_enrichment_can_fail_on_incomplete_matches(spark, base, tmp_path):
         orders.run_enrichment(spark, base, str(tmp_path / "e"), str(tmp_path / "d"), str(tmp_path / "q"), fail_on_incomplete=True)
     counts = orders.run_enrichment(spark, base, str(tmp_path / "e2"), str(tmp_path / "d2"), str(tmp_path / "q2"))
     assert counts == {"enriched": 3, "dead_letters": 2, "quarantined": 4}
+
+
+def test_observing_changes_no_output(spark, base):
+    observed, seen = totals.observed_totals(spark, base)
+    assert sorted(observed.collect()) == sorted(totals.customer_totals(spark, base).collect())
+    counts = {name: obs.get["n"] for name, obs in seen.items()}
+    assert counts == {"records": 12, "decoded": 8, "after_customer_join": 5, "enriched": 3, "customers_with_totals": 1}
