@@ -17,9 +17,17 @@ CUSTOMERS = "customers"
 PRODUCTS = "products"
 
 
+# Ranges per key for running aggregates: one per shuffle partition, within these bounds.
+# Beyond a few thousand ranges a hot key's pieces are already small, while the cut points
+# (collected to the driver) and the range table keep growing.
+MIN_RANGES = 8
+MAX_RANGES = 4096
+
+
 def scan_ranges(spark: SparkSession) -> int:
-    """How many ranges a running aggregate splits each key into: one per shuffle partition."""
-    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    """How many ranges a running aggregate splits each key into."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return min(MAX_RANGES, max(MIN_RANGES, partitions))
 
 
 def customers(spark: SparkSession, base: str) -> DataFrame:
