@@ -11,6 +11,7 @@ from shoptide.operators import intake, load
 from shoptide.plans import inputs
 from shoptide.plans.orders import FLOOR_CENTS_SQL
 from shoptide.schemas import CUSTOMER_LIMITS, ORDER_COLUMNS
+from shoptide.sources.batches import write_batch
 from shoptide.sources.tables import read_table, scan_products
 
 # ---------------------------------------------------------------- reference SQL fragments
@@ -145,30 +146,32 @@ def load_keyed_table_rejects(spark: SparkSession, base: str) -> DataFrame:
     return load.rejected(checked_inserts(spark, base)).withColumn("reasons", F.array_join("reasons", "; "))
 
 
-def run_order_intake(spark: SparkSession, base: str, orders_out: str, dead_letters_out: str, clock: Column | None = None) -> dict:
-    """The intake job: append valid orders (keyed by order id) and dead letters (null
-    key) from one classification of the requests; a failed write fails the run.
+def run_order_intake(
+    spark: SparkSession, base: str, orders_out: str, dead_letters_out: str, run_id: int = 0, clock: Column | None = None
+) -> dict:
+    """The intake job: valid orders (keyed by order id) and dead letters (null key) from
+    one classification of the requests, each written once as run `run_id` (running the
+    same id again adds nothing); a failed write fails the run.
 
-    Returns the counts written, which always add up to the requests read.
+    Returns the counts classified, which always add up to the requests read.
     """
     rows = classified(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        valid = intake.orders_of(rows).withColumn("key", F.col("id"))
-        valid.write.mode("append").parquet(orders_out)
+        write_batch(intake.orders_of(rows).withColumn("key", F.col("id")), orders_out, run_id)
         letters = intake.dead_letters_of(rows, clock).withColumn("key", F.lit(None).cast("string"))
-        letters.write.mode("append").parquet(dead_letters_out)
+        write_batch(letters, dead_letters_out, run_id)
         return intake.reconcile(rows).first().asDict()
     finally:
         rows.unpersist()
 
 
-def run_keyed_load(spark: SparkSession, base: str, table_out: str, quarantine_out: str) -> dict:
+def run_keyed_load(spark: SparkSession, base: str, table_out: str, quarantine_out: str, run_id: int = 0) -> dict:
     """The load job: write the customers table with the accepted inserts, and the
-    rejected rows with their reasons; existing rows are written unchanged."""
+    rejected rows with their reasons, once per `run_id`; existing rows are written unchanged."""
     checked = checked_inserts(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        load.loaded_table(inputs.customers(spark, base), checked).write.mode("append").parquet(table_out)
-        load.rejected(checked).write.mode("append").parquet(quarantine_out)
+        write_batch(load.loaded_table(inputs.customers(spark, base), checked), table_out, run_id)
+        write_batch(load.rejected(checked), quarantine_out, run_id)
         return {"accepted": load.accepted(checked).count(), "rejected": load.rejected(checked).count()}
     finally:
         checked.unpersist()

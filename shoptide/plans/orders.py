@@ -11,6 +11,7 @@ from shoptide.functions.money import floor_to_cents
 from shoptide.operators import enrich, totals
 from shoptide.plans import inputs
 from shoptide.plans.capture import CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL, USABLE_CUSTOMER_EVENTS_SQL, USABLE_PRODUCT_EVENTS_SQL
+from shoptide.sources.batches import batch_folder, is_committed, write_batch
 from shoptide.sources.topic import decode_orders, encode_orders, quarantined, read_typed, write_typed
 
 # Orders at or above this amount are expensive; the below-limit job keeps the rest.
@@ -157,18 +158,21 @@ def topic_typed_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return decode_orders(encode_orders(once))
 
 
-def write_typed_topic(spark: SparkSession, base: str, topic_out: str, codec: str = "json") -> DataFrame:
+def write_typed_topic(spark: SparkSession, base: str, topic_out: str, codec: str = "json", run_id: int = 0) -> DataFrame:
     """Encode the decoded orders back to serialized records under the order schema, write
-    them as a topic at `topic_out`, and return them decoded again from what was written.
+    them as run `run_id` of the topic at `topic_out` (once), and return them decoded again
+    from what was written.
 
     codec "json": keyed records with a JSON value; codec "avro": Avro container files.
     """
     decoded = inputs.decoded(spark, base)
+    folder = batch_folder(topic_out, run_id)
     if codec == "avro":
-        write_typed(decoded, topic_out)
-        return read_typed(spark, topic_out)
-    encode_orders(decoded).write.mode("append").parquet(topic_out)
-    return decode_orders(spark.read.parquet(topic_out))
+        if not is_committed(spark, topic_out, run_id):
+            write_typed(decoded, folder)
+        return read_typed(spark, folder)
+    write_batch(encode_orders(decoded), topic_out, run_id)
+    return decode_orders(spark.read.parquet(folder))
 
 
 def join_customers(spark: SparkSession, base: str) -> DataFrame:
@@ -279,11 +283,12 @@ def run_enrichment(
     enriched_out: str,
     dead_letters_out: str,
     quarantine_out: str,
+    run_id: int = 0,
     fail_on_incomplete: bool = False,
 ) -> dict:
     """The enrichment job over the whole topic: enriched orders keyed by order id, a dead
     letter for every match missing a required field (or, with `fail_on_incomplete`, the
-    job fails before writing), and the undecodable records."""
+    job fails before writing), and the undecodable records, each written once per `run_id`."""
     records = inputs.order_records(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         matched = enrich.lookup(
@@ -292,14 +297,14 @@ def run_enrichment(
         if fail_on_incomplete:
             enrich.require_complete(matched)
         keep = ("partition", "offset", "timestamp")
-        enrich.enriched_of(matched, keep).withColumn("key", F.col("id")).write.mode("append").parquet(enriched_out)
-        enrich.incomplete_of(matched, ("partition", "offset")).write.mode("append").parquet(dead_letters_out)
-        quarantined(records).write.mode("append").parquet(quarantine_out)
+        write_batch(enrich.enriched_of(matched, keep).withColumn("key", F.col("id")), enriched_out, run_id)
+        write_batch(enrich.incomplete_of(matched, ("partition", "offset")), dead_letters_out, run_id)
+        write_batch(quarantined(records), quarantine_out, run_id)
         matched.unpersist()
         return {
-            "enriched": spark.read.parquet(enriched_out).count(),
-            "dead_letters": spark.read.parquet(dead_letters_out).count(),
-            "quarantined": spark.read.parquet(quarantine_out).count(),
+            "enriched": spark.read.parquet(batch_folder(enriched_out, run_id)).count(),
+            "dead_letters": spark.read.parquet(batch_folder(dead_letters_out, run_id)).count(),
+            "quarantined": spark.read.parquet(batch_folder(quarantine_out, run_id)).count(),
         }
     finally:
         records.unpersist()

@@ -8,6 +8,7 @@ import pytest
 from shoptide.plans import capture, intake, totals
 from shoptide.plans import orders as orders_jobs
 from shoptide.schemas import CUSTOMER_SCHEMA_NAME
+from shoptide.sources.batches import read_batches
 from tests.compare import diff, duck
 
 
@@ -27,8 +28,10 @@ def out(spark):
 
 def test_intake_writes_each_request_once(spark, base, out):
     counts = intake.run_order_intake(spark, base, f"{out}/orders", f"{out}/dead")
-    orders = spark.read.parquet(f"{out}/orders")
-    dead = spark.read.parquet(f"{out}/dead")
+    # Running the same run id again adds nothing.
+    assert intake.run_order_intake(spark, base, f"{out}/orders", f"{out}/dead") == counts
+    orders = read_batches(spark, f"{out}/orders").drop("batch_id")
+    dead = read_batches(spark, f"{out}/dead").drop("batch_id")
     assert orders.count() == counts["orders"]
     assert dead.count() == counts["quantity_rejects"] + counts["failures"]
     assert counts["requests"] == counts["orders"] + counts["quantity_rejects"] + counts["failures"]
@@ -39,10 +42,10 @@ def test_intake_writes_each_request_once(spark, base, out):
 
 def test_keyed_load_writes_table_and_quarantine(spark, base, out):
     counts = intake.run_keyed_load(spark, base, f"{out}/table", f"{out}/rejects")
-    table = spark.read.parquet(f"{out}/table")
+    table = read_batches(spark, f"{out}/table").drop("batch_id")
     only_spark, only_duck = diff(table, duck(base), intake.LOAD_KEYED_TABLE_SQL)
     assert not only_spark and not only_duck
-    rejects = spark.read.parquet(f"{out}/rejects")
+    rejects = read_batches(spark, f"{out}/rejects").drop("batch_id")
     assert rejects.count() == counts["rejected"] > 0
     assert rejects.filter("size(reasons) = 0").count() == 0
 
@@ -62,6 +65,7 @@ def test_totals_collection_publishes_versions(spark, base, out):
 @pytest.mark.parametrize("codec", ["json", "avro"])
 def test_typed_topic_written_and_read_back(spark, base, out, codec):
     back = orders_jobs.write_typed_topic(spark, base, f"{out}/topic", codec)
+    assert orders_jobs.write_typed_topic(spark, base, f"{out}/topic", codec).count() == back.count()
     only_spark, only_duck = diff(back, duck(base), orders_jobs.ORDER_LOG_DECODE_SQL)
     assert not only_spark and not only_duck
 
@@ -77,11 +81,11 @@ def test_schema_label_survives_a_written_table(spark, base, out):
 
 def test_enrichment_job_routes_every_decoded_match(spark, base, out):
     counts = orders_jobs.run_enrichment(spark, base, f"{out}/enriched", f"{out}/dead", f"{out}/quarantine")
-    enriched = spark.read.parquet(f"{out}/enriched").drop("key", "timestamp")
+    enriched = read_batches(spark, f"{out}/enriched").drop("key", "timestamp", "batch_id")
     only_spark, only_duck = diff(enriched, duck(base), orders_jobs.ENRICHED_ORDERS_SQL)
     assert not only_spark and not only_duck
     only_spark, only_duck = diff(
-        spark.read.parquet(f"{out}/quarantine"), duck(base), orders_jobs.ORDER_LOG_QUARANTINE_SQL
+        read_batches(spark, f"{out}/quarantine").drop("batch_id"), duck(base), orders_jobs.ORDER_LOG_QUARANTINE_SQL
     )
     assert not only_spark and not only_duck
     matched = orders_jobs.join_customers(spark, base).join(
