@@ -76,6 +76,11 @@ def lookup(orders: DataFrame, customers: DataFrame, products: DataFrame) -> Data
     return attach_products(attach_customers(orders, customers), products)
 
 
+def complete_matches(matched: DataFrame) -> DataFrame:
+    """Matched rows whose customer and product carry every field an enriched record needs."""
+    return matched.filter(_complete())
+
+
 def enriched_of(matched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched records of matched orders whose required fields are all present.
 

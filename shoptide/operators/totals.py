@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.money import cents, exact_sum
+from shoptide.operators import enrich
 from shoptide.operators.scan import Running, prefix_scan
 
 RECORD_ORDER = ("timestamp", "partition", "offset")
@@ -34,6 +35,51 @@ def customer_totals(enriched: DataFrame) -> DataFrame:
     )
 
 
+def folded_matches(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders folded per (customer, product) before the lookups, then matched to the
+    current customer and product the way enrichment matches single orders.
+
+    Counts, units and cents fold map-side, so a customer with a large share of the orders
+    reaches the lookups as one row per product and task instead of as all of its orders;
+    the joins and the per-customer fold that follow then move folded rows only.
+    Columns: customer_id, product_id, _orders, _units, _cents, the customer's name,
+    address and level, the product's name and cost.
+    """
+    pairs = orders.groupBy("customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.sum("product_quantity").alias("_units"),
+        F.sum(cents(F.col("total_amount"))).alias("_cents"),
+    )
+    return enrich.complete_matches(enrich.lookup(pairs, customers, products))
+
+
+def totals_of_folded(folded: DataFrame) -> DataFrame:
+    """Per-customer totals from folded matches; the name is the current table's, the
+    same on every enriched order of the customer."""
+    return folded.groupBy("customer_id", "customer_name").agg(
+        F.sum("_orders").cast("int").alias("num_orders"),
+        F.sum("_cents").cast("double").alias("total_amount"),
+    )
+
+
+def revenue_by_product_folded(folded: DataFrame) -> DataFrame:
+    """Orders, units and amount per product from folded matches."""
+    return folded.groupBy("product_id", "product_name").agg(
+        F.sum("_orders").cast("long").alias("orders"),
+        F.sum("_units").cast("long").alias("units"),
+        F.sum("_cents").cast("double").alias("amount"),
+    )
+
+
+def revenue_by_level_folded(folded: DataFrame) -> DataFrame:
+    """Distinct customers, orders and amount per customer level from folded matches."""
+    return folded.groupBy("level").agg(
+        F.countDistinct("customer_id").alias("customers"),
+        F.sum("_orders").cast("long").alias("orders"),
+        F.sum("_cents").cast("double").alias("amount"),
+    )
+
+
 def running_totals(enriched: DataFrame, bounds: list[int]) -> DataFrame:
     """After every enriched record, its customer's count and amount so far.
 
@@ -70,28 +116,6 @@ def top_by_amount(totals: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "customer_id", "customer_name", "num_orders", "total_amount")
 
 
-def revenue_by_product(enriched_orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, units and amount per product, named from the current product table."""
-    per_product = enriched_orders.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("product_quantity").cast("long").alias("units"),
-        exact_sum(F.col("total_amount")).alias("amount"),
-    )
-    names = products.select(F.col("id").alias("_pid"), "product_name")
-    return per_product.join(names, per_product["product_id"] == names["_pid"], "left").select(
-        "product_id", "product_name", "orders", "units", "amount"
-    )
-
-
-def revenue_by_level(enriched: DataFrame) -> DataFrame:
-    """Distinct customers, orders and amount per customer level, exactly as stored."""
-    return enriched.groupBy("level").agg(
-        F.countDistinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("orders"),
-        exact_sum(F.col("total_amount")).alias("amount"),
-    )
-
-
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))

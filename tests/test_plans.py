@@ -44,7 +44,10 @@ def test_change_log_filters_reach_the_scan(spark, base):
     assert "EqualTo(source.db,ecommerce)" in text and "EqualTo(source.table,customers)" in text
 
 
-def test_totals_fold_before_one_shuffle_on_customer(spark, base):
+def test_totals_fold_orders_before_the_lookups(spark, base):
     text = plan(totals.customer_totals(spark, base))
-    assert len(re.findall(r"hashpartitioning\(customer_id", text)) == 1
+    keys = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", text)
+    by_customer = [k for k in keys if k.startswith("customer_id")]
+    # one shuffle of (customer, product) partial folds, one of per-customer partial folds
+    assert len(by_customer) == 2 and any("product_id" in k for k in by_customer)
     assert "partial_count" in text and "partial_sum" in text
