@@ -45,6 +45,34 @@ def scan_products(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    """A database table over JDBC, for running the same jobs against the live shop database."""
-    return spark.read.jdbc(url, table, properties=properties or {})
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    predicates: list[str] | None = None,
+) -> DataFrame:
+    """A database table over JDBC, for running the same jobs against the live shop database.
+
+    A large table is read in parallel, either by ranges of a numeric `partition_column`
+    (with its bounds and `num_partitions`) or by one task per predicate in `predicates`
+    (for string keys, e.g. ranges of the id); otherwise a single connection reads it all.
+    """
+    props = properties or {}
+    if predicates:
+        return spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    if partition_column:
+        return spark.read.jdbc(
+            url,
+            table,
+            column=partition_column,
+            lowerBound=lower_bound,
+            upperBound=upper_bound,
+            numPartitions=num_partitions,
+            properties=props,
+        )
+    return spark.read.jdbc(url, table, properties=props)

@@ -178,3 +178,30 @@ def test_observing_changes_no_output(spark, base):
     assert sorted(observed.collect()) == sorted(totals.customer_totals(spark, base).collect())
     counts = {name: obs.get["n"] for name, obs in seen.items()}
     assert counts == {"records": 12, "decoded": 8, "after_customer_join": 5, "enriched": 3, "customers_with_totals": 1}
+
+
+def test_change_events_from_json_text(spark):
+    from shoptide.operators import cdc
+    from shoptide.schemas import CUSTOMER, CUSTOMER_COLUMNS
+    from shoptide.sources.changes import parse_change_events
+
+    good = {
+        "seq": 7, "op": "u",
+        "before": {"id": "c1", "customer_name": "Ada", "customer_email": None, "customer_address": "1 Elm",
+                   "card_number": None, "level": "gold"},
+        "after": {"id": "c1", "customer_name": "Ada L", "customer_email": None, "customer_address": "9 Pine",
+                  "card_number": None, "level": "gold"},
+        "source": {"db": "ecommerce", "table": "customers", "ts_ms": 1770000000000},
+        "captured_at": "2026-02-02T01:00:00.000000Z",
+    }
+    # Made-up events; the last two texts are deliberately corrupt.
+    texts = [json.dumps(good), '{"seq": 8, "op": "d", "before": {"id": "c2"}, "after": null, '
+             '"source": {"db": "ecommerce", "table": "customers", "ts_ms": 1770000000001}}', "{not json", "[]"]
+    events = parse_change_events(spark.createDataFrame([(t,) for t in texts], "value string"), CUSTOMER)
+    assert [r._unreadable for r in events.orderBy(F.col("seq").asc_nulls_last()).collect()] == [False, False, True, True]
+    unwrapped = cdc.unwrap(cdc.usable_events(events.filter("not _unreadable"), "ecommerce", "customers"), CUSTOMER_COLUMNS)
+    assert sorted((r.seq, r.id, r.customer_name, r["__deleted"]) for r in unwrapped.collect()) == [
+        (7, "c1", "Ada L", "false"), (8, "c2", None, "true")
+    ]
+    stamp = events.filter("seq = 7").select("captured_at").first()[0]
+    assert stamp is not None
