@@ -2,7 +2,9 @@
 
 A change event has `seq` (log position), `op` (`c` create, `u` update, `d` delete, `r`
 snapshot read), `before` and `after` row images, `source` (db, table, commit `ts_ms`) and
-`captured_at`. The log redelivers events: rows with equal `seq` are copies of one event.
+`captured_at`. The log redelivers events: rows with equal `seq` are copies of one event,
+so one event per seq is kept by dropping duplicate rows (`distinct`), which hashes whole
+rows and drops copies map-side, with no sort.
 """
 
 from __future__ import annotations
@@ -65,13 +67,14 @@ def usable_events(events: DataFrame, db: str, table: str, distinct: bool = True)
     With `distinct`, each seq appears once; operators that are indifferent to copies
     (latest row per key) pass False and save the shuffle.
     """
-    out = (
-        events.filter(from_table(db, table) & is_usable())
-        .withColumn("image", row_image())
+    scoped = events.filter(from_table(db, table) & is_usable())
+    if distinct:
+        scoped = scoped.distinct()
+    return (
+        scoped.withColumn("image", row_image())
         .withColumn("id", F.col("image.id"))
         .withColumn("deleted", F.col("op") == "d")
     )
-    return out.dropDuplicates(["seq"]) if distinct else out
 
 
 def well_formed_events(events: DataFrame, db: str, table: str, observation: Observation | None = None) -> DataFrame:
@@ -88,11 +91,7 @@ def well_formed_events(events: DataFrame, db: str, table: str, observation: Obse
             F.count(F.when(~F.coalesce(usable, F.lit(False)), 1)).alias("skipped"),
             F.count(F.when(F.coalesce(usable, F.lit(False)), 1)).alias("kept"),
         )
-    return (
-        scoped.filter(is_usable())
-        .select("seq", "op", row_image().getField("id").alias("id"))
-        .dropDuplicates(["seq"])
-    )
+    return scoped.filter(is_usable()).select("seq", "op", row_image().getField("id").alias("id")).distinct()
 
 
 def report_skipped(observation: Observation, what: str) -> int:
@@ -156,20 +155,20 @@ def change_feed(table: DataFrame, events: DataFrame, db: str, table_name: str, c
     snap = snapshot_events(table, columns, seq_below(scoped)).select(
         "seq", "op", "id", F.lit(None).cast(events.schema["before"].dataType).alias("before"), "after"
     )
-    changes = scoped.dropDuplicates(["seq"]).select("seq", "op", image_id().alias("id"), "before", "after")
+    changes = scoped.select("seq", "op", image_id().alias("id"), "before", "after").distinct()
     return snap.unionByName(changes)
 
 
 def normalize_values(events: DataFrame, cost_field: str = "product_cost") -> DataFrame:
     """One row per seq: op, id, the cost as a double (null kept: the field's default is
     null) and `captured_at` cut to whole milliseconds towards the past."""
-    return events.dropDuplicates(["seq"]).select(
+    return events.select(
         "seq",
         "op",
         event_id().alias("id"),
         F.col("after").getField(cost_field).cast("double").alias(cost_field),
         F.timestamp_micros(F.floor(F.unix_micros("captured_at") / 1000) * 1000).alias("captured_at"),
-    )
+    ).distinct()
 
 
 def late_events(events: DataFrame, buckets: int = 64) -> DataFrame:
@@ -179,9 +178,9 @@ def late_events(events: DataFrame, buckets: int = 64) -> DataFrame:
     greatest earlier-logged capture time lies ahead of its own, in whole milliseconds.
     The running maximum runs per range of seq, so no task holds the whole log.
     """
-    distinct = events.dropDuplicates(["seq"]).select(
+    distinct = events.select(
         "seq", event_id().alias("id"), "captured_at", F.unix_micros("captured_at").alias("_cap")
-    )
+    ).distinct()
     bounds = quantile_bounds(events.select("seq"), "seq", buckets)
     scanned = prefix_scan(distinct, [], ["seq"], [Running("_prev", "max", F.col("_cap"))], bounds, inclusive=False)
     return scanned.filter(F.col("_cap") < F.col("_prev")).select(
@@ -195,10 +194,7 @@ def change_counts(*tagged: tuple[str, DataFrame]) -> DataFrame:
     Each (log, seq) counts once; a null op is its own group; the hour is the commit time
     `source.ts_ms` truncated to the UTC hour.
     """
-    frames = [
-        ev.select(F.lit(name).alias("_log"), "seq", "op", "source").dropDuplicates(["_log", "seq"])
-        for name, ev in tagged
-    ]
+    frames = [ev.select(F.lit(name).alias("_log"), "seq", "op", "source").distinct() for name, ev in tagged]
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f)
@@ -301,6 +297,6 @@ def malformed_events(events: DataFrame, db: str, table: str) -> DataFrame:
         events.filter(from_table(db, table))
         .withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
-        .dropDuplicates(["seq"])
         .select(F.lit(table).alias("table_name"), "seq", "op", "reason")
+        .distinct()
     )
