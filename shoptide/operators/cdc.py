@@ -77,21 +77,31 @@ def usable_events(events: DataFrame, db: str, table: str, distinct: bool = True)
     )
 
 
+def _observe_usable(scoped: DataFrame, observation: Observation | None) -> DataFrame:
+    """Count skipped (malformed) and kept events once an action runs.
+
+    The observer sits after the per-seq dedupe, so it counts events rather than
+    redelivered copies.
+    """
+    if observation is None:
+        return scoped
+    usable = F.coalesce(is_usable(), F.lit(False))
+    return scoped.observe(
+        observation,
+        F.count(F.when(~usable, 1)).alias("skipped"),
+        F.count(F.when(usable, 1)).alias("kept"),
+    )
+
+
 def well_formed_events(events: DataFrame, db: str, table: str, observation: Observation | None = None) -> DataFrame:
     """Well-formed events of one table, one per seq: seq, op and the image's id.
 
     Malformed events (unknown or null op, a missing image or id) are skipped, never an
-    error; when `observation` is given it counts the skipped and kept rows once an action runs.
+    error; when `observation` is given it counts the skipped and kept events once an
+    action runs.
     """
-    scoped = events.filter(from_table(db, table))
-    if observation is not None:
-        usable = is_usable()
-        scoped = scoped.observe(
-            observation,
-            F.count(F.when(~F.coalesce(usable, F.lit(False)), 1)).alias("skipped"),
-            F.count(F.when(F.coalesce(usable, F.lit(False)), 1)).alias("kept"),
-        )
-    return scoped.filter(is_usable()).select("seq", "op", row_image().getField("id").alias("id")).distinct()
+    scoped = _observe_usable(events.filter(from_table(db, table)).distinct(), observation)
+    return scoped.filter(is_usable()).select("seq", "op", row_image().getField("id").alias("id"))
 
 
 def report_skipped(observation: Observation, what: str) -> int:
@@ -242,16 +252,8 @@ def change_records(
 
     When `observation` is given it counts the table's skipped (malformed) and kept events.
     """
-    scoped = events
-    if observation is not None:
-        in_table = from_table(db, table_name)
-        usable = F.coalesce(is_usable(), F.lit(False))
-        scoped = events.observe(
-            observation,
-            F.count(F.when(in_table & ~usable, 1)).alias("skipped"),
-            F.count(F.when(in_table & usable, 1)).alias("kept"),
-        )
-    rows = usable_events(scoped, db, table_name).select(
+    scoped = _observe_usable(events.filter(from_table(db, table_name)).distinct(), observation)
+    rows = usable_events(scoped, db, table_name, distinct=False).select(
         F.col("id").alias("key"),
         _record_value(F.col("image"), columns, F.when(F.col("deleted"), F.lit("true")).otherwise(F.lit("false"))).alias(
             "value"
