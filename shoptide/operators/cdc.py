@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.buckets import quantile_bounds
 from shoptide.functions.records import mask_struct_field, set_schema_metadata
+from shoptide.operators.observe import observed_count
 from shoptide.operators.scan import Running, prefix_scan
 
 log = logging.getLogger(__name__)
@@ -106,7 +107,7 @@ def well_formed_events(events: DataFrame, db: str, table: str, observation: Obse
 
 def report_skipped(observation: Observation, what: str) -> int:
     """Log a warning with the number of skipped events seen by `observation`."""
-    skipped = int(observation.get.get("skipped", 0))
+    skipped = observed_count(observation, "skipped")
     if skipped:
         log.warning("skipped %d malformed %s change events", skipped, what)
     return skipped

@@ -92,3 +92,13 @@ def test_enrichment_job_routes_every_decoded_match(spark, base, out):
         capture.product_latest(spark, base).withColumnRenamed("id", "product_id"), "product_id"
     )
     assert counts["enriched"] + counts["dead_letters"] == matched.count()
+
+
+def test_observed_counts_on_empty_tables(spark, out):
+    from tests.tables import write_tables
+
+    empty = write_tables(spark, f"{out}/empty", {})
+    assert totals.observed_counts(spark, empty).collect()[0].asDict() == {
+        "records": 0, "decoded": 0, "after_customer_join": 0, "enriched": 0, "customers_with_totals": 0
+    }
+    assert capture.skipped_event_counts(spark, empty) == {"customers": 0, "products": 0}
