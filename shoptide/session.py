@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,11 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
     Stream checkpoints, published tables and lineage cuts all live under it, so they
-    survive the loss of any executor. A job fails rather than guess a local folder.
+    survive the loss of any executor. Where it is unset, a session that runs everything in
+    one local process gets a temporary folder; on a cluster the job fails rather than guess.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[[^-,]*(,[^-]*)?\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="shoptide-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
