@@ -118,9 +118,12 @@ class Encoder:
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, bytes] = {}
 
+    def spell(self, word: bytes) -> str:
+        return word.decode("latin-1").translate(self.spelling)
+
     def word(self, word: str) -> bytes:
         """The rows of one word's tokens."""
-        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.spelling))
+        tokens = self.model.tokenize(self.spell(word.encode()))
         rows = np.array([token.id for token in tokens], dtype=np.int32)
         if self.offsets:
             ends = np.cumsum([len(token.value) for token in tokens])
