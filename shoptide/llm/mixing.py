@@ -163,3 +163,17 @@ def mix_documents(spark: SparkSession, base: str) -> DataFrame:
     return mix_copies(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """`docs` (`doc_id`, `text`, `source` and any others) with each row as often as the mix takes it.
+
+    Rows of one id and length share what the mix takes of them.
+    """
+    size = word_count(F.col("text"))
+    plan = mix_copies(docs.select("doc_id", "source", size.alias("size")))
+    plan = plan.groupBy("doc_id", "source", "size").agg(F.max("copies").alias("_copies"))
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("doc_id", "source")]
+    joined = docs.withColumn("_size", size).alias("d").join(plan.alias("p"), [*same, F.col("d._size") == F.col("p.size")])
+    taken = joined.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return taken.select(*[f"d.{c}" for c in docs.columns])

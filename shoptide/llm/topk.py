@@ -37,11 +37,14 @@ def quantized(vector: str = "embedding"):
 
 
 def _grid(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides keyed by (qb, cb), so that every query meets every vector in one block."""
+    """Both sides keyed by (qb, cb), so that every query meets every vector in one block.
+
+    The keys must have the same types on both sides, or equal keys end up in different tasks.
+    """
     wide = max(1, math.ceil(queries.count() / QUERIES))
     long = max(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(vectors.count() / CANDIDATES))
-    cell = F.pmod(F.xxhash64("vec_id", "v"), F.lit(long)).alias("cb")
-    row = F.pmod(F.xxhash64("query_id", "q"), F.lit(wide)).alias("qb")
+    cell = F.pmod(F.xxhash64("vec_id", "v"), F.lit(long)).cast("int").alias("cb")
+    row = F.pmod(F.xxhash64("query_id", "q"), F.lit(wide)).cast("int").alias("qb")
     every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name) for n, name in ((wide, "qb"), (long, "cb"))]
     return queries.select("*", row, every[1]), vectors.select("vec_id", "v", cell, every[0])
 
