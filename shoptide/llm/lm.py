@@ -5,8 +5,9 @@ into pieces in many ways, and its probability is the sum over all of them: a for
 over the lattice of cuts. Piece probabilities are learned from the training texts, as is the
 plain word model that the score is reported beside.
 
-Both models work word by word, so texts are handled in blocks that carry a table of their
-own words only. No task needs the whole vocabulary.
+Both models work word by word. Common words, of which there can be only so many, are known to
+every task. For the others, texts are handled in blocks that carry a table of their own words
+only, so no task needs the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,10 @@ from shoptide.llm.tables import documents, written
 
 # Characters of the texts in a block, on average, and words counted before they are passed on.
 BLOCK = 1 << 24
-_WORDS = 200_000
+_WORDS = 500_000
+
+# A word is common if it makes up this share of all tokens; there are 200,000 at most.
+COMMON = 5e-6
 
 # The end of a text, a token like a word. White space can't occur in words.
 END = b"\n"
@@ -54,29 +59,42 @@ def lattice_log10(word: bytes, pieces: dict[bytes, float], longest: int) -> floa
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
-    """(block, word, trained): the words of every block, and how often training texts hold them."""
+    """(word, count) of all texts; words of held-out texts alone have the count 0."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
 
         def told() -> pa.RecordBatch:
-            blocks, words = zip(*seen, strict=True)
-            columns = [pa.array(blocks, pa.int32()), pa.array(words, pa.binary()), pa.array(seen.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, names=["block", "word", "trained"])
+            columns = [pa.array([*seen], pa.binary()), pa.array([*seen.values()], pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, names=["word", "count"])
 
         for batch in batches:
-            for block, text, test in zip(*(c for c in batch.columns), strict=True):
-                block, test = block.as_py(), test.as_py()
-                for word, count in Counter(words_of(text.as_py())).items():
-                    seen[block, word] += 0 if test else count
+            for text, test in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                words = words_of(text.as_py())
+                seen.update(dict.fromkeys(words, 0) if test else words)
                 if len(seen) > _WORDS:
                     yield told()
                     seen.clear()
         if seen:
             yield told()
 
-    found = docs.select("block", "text", "held_out").mapInArrow(counts, "block int, word binary, trained long")
-    return found.groupBy("block", "word").agg(F.sum("trained").alias("trained"))
+    found = docs.select("text", "held_out").mapInArrow(counts, "word binary, count long")
+    return found.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def _rare_words(docs: DataFrame, common: Broadcast) -> DataFrame:
+    """(block, word): the words of every block that aren't common ones."""
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: dict[int, set[bytes]] = {}
+            for block, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                seen.setdefault(block, set()).update(set(words_of(text.as_py())).difference(common.value[0]))
+            for block, words in seen.items():
+                columns = [pa.array([block] * len(words), pa.int32()), pa.array([*words], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "word"])
+
+    return docs.select("block", "text").mapInArrow(rare, "block int, word binary").distinct()
 
 
 def piece_scores(words: DataFrame, ranks: dict[bytes, int], smoothing: float = SMOOTHING) -> dict[bytes, float]:
@@ -108,6 +126,12 @@ def spelled(word: bytes) -> bytes:
     return word if word == END else b" " + word
 
 
+def _values(words: pa.Table, least: float) -> np.ndarray:
+    """Of each word: log10 under the word model and the subword model, whether it is known."""
+    count = words["count"].to_numpy()
+    return np.stack([np.log10(count + SMOOTHING) - least, words["score"].to_numpy(), count > 0], axis=1)
+
+
 def score_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Scores of every text under the subword model and the word model.
 
@@ -121,9 +145,7 @@ def score_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
     docs = docs.select("doc_id", "text", "held_out", block.alias("block"))
 
-    by_block = written(_word_counts(docs), "block-words")
-    words = by_block.groupBy("word").agg(F.sum("trained").alias("count"))
-    words = written(words, "words")
+    words = written(_word_counts(docs), "words")
     known = words.where("count > 0")
     tokens, types = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     shared = spark.sparkContext.broadcast(piece_scores(known, ranks))
@@ -137,15 +159,17 @@ def score_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score, pa.float64())], names=["word", "count", "score"])
 
     scored = written(words.mapInArrow(scores, "word binary, count long, score double"), "word-scores")
-    tables = by_block.select("block", "word").join(scored, "word")
+    often = scored.where((F.col("count") > 0) & (F.col("count") >= tokens * COMMON)).toArrow()
+    common = spark.sparkContext.broadcast(({w: i for i, w in enumerate(often["word"].to_pylist())}, _values(often, least)))
+    tables = _rare_words(docs, common).join(scored, "word")
 
     def total(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
-        count = words["count"].to_numpy()
-        values = np.stack([np.log10(count + SMOOTHING) - least, words["score"].to_numpy(), count > 0], axis=1)
-        place = {word: i for i, word in enumerate(words["word"].to_pylist())}
+        often, values = common.value
+        rare = {word: i for i, word in enumerate(words["word"].to_pylist(), len(often))}
+        values = np.concatenate([values, _values(words, least)])
         rows = []
         for text in texts["text"]:
-            at = [place[word] for word in words_of(text.as_py())]
+            at = [often[word] if word in often else rare[word] for word in words_of(text.as_py())]
             rows.append([len(at), *values[at].sum(axis=0)])
         length, base, score, known = np.array(rows, dtype=np.float64).reshape(-1, 4).T
         found = [pa.array(length.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)]
