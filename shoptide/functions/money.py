@@ -18,14 +18,28 @@ def floor_to_cents(quantity: Column, unit_cost: Column) -> Column:
     """
     product = quantity.cast("double") * unit_cost.cast("double")
     as_decimal = product.try_cast("decimal(38,18)")
-    return F.floor(as_decimal, F.lit(2)).cast("double")
+    # A double too large for the decimal has no cents to floor.
+    return F.coalesce(F.floor(as_decimal, F.lit(2)).cast("double"), product)
 
 
 def cents(amount: Column) -> Column:
-    """An amount as an exact decimal of cents."""
-    return amount.cast(f"decimal(28,{SUM_SCALE})")
+    """An amount as an exact decimal of cents; null if it is too large for one."""
+    return amount.try_cast(f"decimal(28,{SUM_SCALE})")
+
+
+def beyond_cents(amount: Column) -> Column:
+    """An amount too large to be an exact decimal, as it is; null for all others."""
+    return F.when(cents(amount).isNull(), amount.cast("double"))
+
+
+def joined_sum(exact: Column, beyond: Column) -> Column:
+    """The double that a sum of cents and a sum of amounts beyond them make together."""
+    exact = exact.cast("double")
+    return F.when(beyond.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + beyond)
 
 
 def exact_sum(amount: Column) -> Column:
-    """Sum of amounts as exact decimals, returned as a double (0 rows give null)."""
-    return F.sum(cents(amount)).cast("double")
+    """Sum of amounts as exact decimals, returned as a double (0 rows give null).
+
+    Amounts too large for a decimal are added as doubles, so no amount stops the sum."""
+    return joined_sum(F.sum(cents(amount)), F.sum(beyond_cents(amount)))

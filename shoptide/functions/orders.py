@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER_FIELDS_AS_VARIANT = (
-    "id variant, total_amount variant, product_id variant, product_quantity variant, customer_id variant"
+    "id: variant, total_amount: variant, product_id: variant, product_quantity: variant, customer_id: variant"
 )
 _STRING_FIELDS = ("id", "product_id", "customer_id")
 
@@ -22,6 +22,19 @@ def _type(field: Column) -> Column:
     return F.schema_of_variant(field)
 
 
+def _one_object(value: Column, fields: str) -> Column:
+    """`value` parsed as an array around it, which only a single whole JSON value survives;
+    null for anything else, quotes or numbers that JSON doesn't have included."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{fields}>>", strict)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
+def is_json_object(value: Column) -> Column:
+    """Whether the text is one JSON object and nothing else."""
+    return _one_object(value, "id: variant").isNotNull()
+
+
 def with_order_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds `order` (the typed order struct) and `decodes` (whether it fits the schema).
 
@@ -29,7 +42,7 @@ def with_order_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     a column of their own, which the optimizer cannot inline into the filter and the
     projection that read it (each would otherwise parse the text again).
     """
-    parsed = F.from_json(F.col(value_col), ORDER_FIELDS_AS_VARIANT)
+    parsed = _one_object(F.col(value_col), ORDER_FIELDS_AS_VARIANT)
     staged = df.withColumn("_fields", F.explode(F.array(parsed)))
     f = {name: F.col(f"_fields.{name}") for name in ("id", "total_amount", "product_id", "product_quantity", "customer_id")}
     amount_type = _type(f["total_amount"])

@@ -14,5 +14,7 @@ def observed_count(observation: Observation, name: str) -> int:
     """
     try:
         return int(observation.get.get(name, 0))
-    except Py4JJavaError:
+    except Py4JJavaError as error:
+        if "AssertionError" not in error.java_exception.getClass().getName():
+            raise
         return 0

@@ -20,11 +20,14 @@ def hoist_totals(totals: DataFrame) -> DataFrame:
 
 
 def as_updates(rows: DataFrame, key: str, order: list[str] | None, value_columns: list[str]) -> DataFrame:
-    """Rows as keyed updates: _id, value (a struct, null for a delete) and an order."""
+    """Rows as keyed updates: _id, value (a struct, null for a delete) and an order.
+
+    A row without any value is a delete.
+    """
     position = F.struct(*[F.col(c) for c in order]) if order else F.lit(0)
     return rows.select(
         F.col(key).alias("_id"),
-        F.struct(*[F.col(c) for c in value_columns]).alias("value"),
+        F.when(F.coalesce(*[F.col(c).cast("string") for c in value_columns]).isNotNull(), F.struct(*value_columns)).alias("value"),
         position.alias("_order"),
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.functions.money import cents, exact_sum
+from shoptide.functions.money import beyond_cents, cents, exact_sum, floor_to_cents, joined_sum
 from shoptide.operators import enrich
 from shoptide.operators.scan import Running, prefix_scan
 
@@ -49,6 +49,7 @@ def folded_matches(orders: DataFrame, customers: DataFrame, products: DataFrame)
         F.count(F.lit(1)).alias("_orders"),
         F.sum("product_quantity").alias("_units"),
         F.sum(cents(F.col("total_amount"))).alias("_cents"),
+        F.sum(beyond_cents(F.col("total_amount"))).alias("_beyond"),
     )
     return enrich.complete_matches(enrich.lookup(pairs, customers, products))
 
@@ -58,7 +59,7 @@ def totals_of_folded(folded: DataFrame) -> DataFrame:
     same on every enriched order of the customer."""
     return folded.groupBy("customer_id", "customer_name").agg(
         F.sum("_orders").cast("int").alias("num_orders"),
-        F.sum("_cents").cast("double").alias("total_amount"),
+        joined_sum(F.sum("_cents"), F.sum("_beyond")).alias("total_amount"),
     )
 
 
@@ -67,7 +68,7 @@ def revenue_by_product_folded(folded: DataFrame) -> DataFrame:
     return folded.groupBy("product_id", "product_name").agg(
         F.sum("_orders").cast("long").alias("orders"),
         F.sum("_units").cast("long").alias("units"),
-        F.sum("_cents").cast("double").alias("amount"),
+        joined_sum(F.sum("_cents"), F.sum("_beyond")).alias("amount"),
     )
 
 
@@ -76,7 +77,7 @@ def revenue_by_level_folded(folded: DataFrame) -> DataFrame:
     return folded.groupBy("level").agg(
         F.countDistinct("customer_id").alias("customers"),
         F.sum("_orders").cast("long").alias("orders"),
-        F.sum("_cents").cast("double").alias("amount"),
+        joined_sum(F.sum("_cents"), F.sum("_beyond")).alias("amount"),
     )
 
 
@@ -86,12 +87,18 @@ def running_totals(enriched: DataFrame, bounds: list[int]) -> DataFrame:
     Runs per customer and time range (see `prefix_scan`); `bounds` cut the record
     timestamps in microseconds. The last row of a customer equals its totals.
     """
-    staged = enriched.withColumn("_ts", F.unix_micros("timestamp")).withColumn("_cents", cents(F.col("total_amount")))
+    staged = enriched.withColumn("_ts", F.unix_micros("timestamp")).withColumns(
+        {"_cents": cents(F.col("total_amount")), "_large": beyond_cents(F.col("total_amount"))}
+    )
     scanned = prefix_scan(
         staged,
         ["customer_id"],
         ["_ts", "partition", "offset"],
-        [Running("_n", "count", F.lit(1)), Running("_amount", "sum", F.col("_cents"))],
+        [
+            Running("_n", "count", F.lit(1)),
+            Running("_amount", "sum", F.col("_cents")),
+            Running("_beyond", "sum", F.col("_large")),
+        ],
         bounds,
     )
     return scanned.select(
@@ -100,7 +107,7 @@ def running_totals(enriched: DataFrame, bounds: list[int]) -> DataFrame:
         "customer_id",
         "customer_name",
         F.col("_n").cast("int").alias("num_orders"),
-        F.col("_amount").cast("double").alias("total_amount"),
+        joined_sum(F.col("_amount"), F.col("_beyond")).alias("total_amount"),
         *[c for c in ("timestamp",) if c in enriched.columns],
     )
 
@@ -180,7 +187,7 @@ def duplicate_records(records: DataFrame) -> DataFrame:
 
 def price_drift(enriched: DataFrame) -> DataFrame:
     """Enriched records whose copied amount differs from quantity x current price."""
-    from shoptide.functions.money import floor_to_cents
+    from shoptide.functions.money import beyond_cents, cents, exact_sum, floor_to_cents, joined_sum
 
     repriced = floor_to_cents(F.col("purchased_item.qty"), F.col("purchased_item.price"))
     return (

@@ -1,7 +1,7 @@
 """A keyed table kept by a streaming service: a full base plus small per-batch deltas.
 
-Each micro-batch publishes only the rows it changed, as `delta=<v>` (v = batch id + 1),
-so a batch costs what it touches rather than the whole table. Every `compact_every`
+Each micro-batch publishes only the rows it changed, as `delta=<v>` (v = batch id + 1), so
+it writes what it touches rather than the whole table; it still reads the whole table. Every `compact_every`
 versions the service also publishes a full `base=<v>`. Deltas are filed under the epoch
 of the base they follow (`epoch=<e>/delta=<v>`), so finding the current table lists one
 entry per epoch plus the deltas of the latest epoch, not every version ever written. The current table is the latest base
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.sources.batches import path_exists
+from shoptide.sources.batches import is_published, publish
 
 
 class KeyedTable:
@@ -77,11 +77,7 @@ class KeyedTable:
         return {"base": bases, "delta": sorted(deltas)}
 
     def _write(self, df: DataFrame, kind: str, version: int) -> bool:
-        folder = self._folder(kind, version)
-        if path_exists(self.spark, f"{folder}/_SUCCESS"):
-            return False
-        df.write.mode("append").parquet(folder)
-        return True
+        return publish(self.spark, self._folder(kind, version), df.write.parquet)
 
     def is_initialized(self) -> bool:
         return bool(self._listed(self.root, "base"))
@@ -92,7 +88,7 @@ class KeyedTable:
             self._write(rows, "base", 0)
 
     def has_version(self, version: int) -> bool:
-        return path_exists(self.spark, f"{self._folder('delta', version)}/_SUCCESS")
+        return is_published(self.spark, self._folder("delta", version))
 
     def rows(self, upto: int | None = None) -> DataFrame:
         """Every key's current row, deleted keys included (as `_deleted` rows)."""
@@ -122,6 +118,6 @@ class KeyedTable:
         """Publish the changed rows of `version` (full rows, `_deleted` set for deletes),
         and a compacted base every `compact_every` versions. False when already applied."""
         wrote = self._write(changed, "delta", version)
-        if version % self.compact_every == 0 and not path_exists(self.spark, f"{self._folder('base', version)}/_SUCCESS"):
+        if version % self.compact_every == 0 and not is_published(self.spark, self._folder("base", version)):
             self._write(self.rows(upto=version), "base", version)
         return wrote

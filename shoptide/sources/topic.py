@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoptide.functions.orders import with_order_fields
+from shoptide.functions.orders import is_json_object, with_order_fields
 from shoptide.functions.records import compact_json
 from shoptide.schemas import ORDER, ORDER_COLUMNS
+from shoptide.sources.batches import publish
 
 ORDERS_TOPIC = "demo.ecommerce.orders"
 
@@ -51,7 +52,7 @@ def quarantine_reason() -> Column:
     """Why a record does not decode (null for records that decode): the first failing
     rule in the order value, JSON object, then each field in schema order. Evaluated only
     for records that fail, so decodable records are parsed once."""
-    v = F.try_parse_json(F.col("value"))
+    v = F.when(is_json_object(F.col("value")), F.try_parse_json(F.col("value")))
     amount = _field_type(v, "total_amount")
     reason = (
         F.when(F.col("value").isNull(), F.lit("missing value"))
@@ -94,8 +95,10 @@ def encode_orders(orders: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
 
 
 def write_typed(orders: DataFrame, path: str, fmt: str = AVRO) -> None:
-    """Serialize typed orders (with partition and offset) under the order schema."""
-    orders.select("partition", "offset", *ORDER_COLUMNS).write.mode("append").format(fmt).save(path)
+    """Serialize typed orders (with partition and offset) under the order schema, once: a
+    path that holds a finished write already is left alone."""
+    rows = orders.select("partition", "offset", *ORDER_COLUMNS)
+    publish(orders.sparkSession, path, rows.write.format(fmt).save)
 
 
 def read_typed(spark: SparkSession, path: str, fmt: str = AVRO) -> DataFrame:
