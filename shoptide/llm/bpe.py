@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shoptide.llm.arrow import in_runs
 from shoptide.llm.tables import documents
 
 # How a text is split before merging; each match is encoded by itself.
@@ -32,7 +33,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # before a white space that follows something else.
 _CHARS = 1 << 18
 # Words that an encoder remembers, to within one run of texts.
-_KNOWN = 200_000
+_KNOWN = 100_000
 _CUT = re.compile(r"(?<=\S)(?=\s)")
 
 
@@ -175,7 +176,7 @@ def token_ids(text: Column, ranks: dict[bytes, int], spark: SparkSession) -> Col
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_runs(batches):
             yield _lists([tokens[:, 0] for tokens in encode_texts(texts.to_pylist(), shared.value)])
 
     return encode(text)
@@ -187,7 +188,7 @@ def token_offsets(text: Column, ranks: dict[bytes, int], spark: SparkSession) ->
 
     @F.arrow_udf("struct<ids:array<int>,starts:array<int>,ends:array<int>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_runs(batches):
             found = encode_texts(texts.to_pylist(), shared.value, offsets=True)
             columns = [_lists([tokens[:, i] for tokens in found]) for i in range(3)]
             yield pa.StructArray.from_arrays(columns, names=["ids", "starts", "ends"])
@@ -207,9 +208,9 @@ def token_bytes(ids: Column, ranks: dict[bytes, int], spark: SparkSession) -> Co
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         byte_of = {char: byte for byte, char in enumerate(byte_characters())}
         table = {rank: bytes(byte_of[char] for char in token) for rank, token in shared.value.items()}
-        for lists in batches:
-            offsets = lists.offsets.to_pylist()
-            tokens = [table[i] for i in lists.values.to_pylist()]
+        for lists in in_runs(batches):
+            offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]).tolist()
+            tokens = [table[i] for i in lists.flatten().to_pylist()]
             rows = [b"".join(tokens[a:b]) for a, b in itertools.pairwise(offsets)]
             yield pa.array(rows, pa.binary(), mask=np.asarray(lists.is_null()))
 

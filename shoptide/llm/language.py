@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.llm.arrow import in_runs
 from shoptide.llm.tables import documents
 
 DIMENSIONS = 1024
@@ -106,7 +107,7 @@ def language_prototypes(
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in in_runs(batches):
             names = batch.column(1).to_pylist()
             distinct = sorted(set(names))
             where = {name: i for i, name in enumerate(distinct)}
@@ -140,7 +141,7 @@ def predicted_language(text: Column, prototypes: dict[str, np.ndarray]) -> Colum
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_runs(batches):
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if matrix is not None and len(texts):
                 vectors = bundle(texts.to_pylist(), np.arange(len(texts)), len(texts), matrix.shape[0])

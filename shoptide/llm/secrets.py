@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.llm.arrow import in_runs
 from shoptide.llm.tables import documents
 from shoptide.llm.trigrams import TrigramIndex, case_blind, trigram_query
 
@@ -84,7 +85,7 @@ def secret_spans(text: Column) -> Column:
     @F.arrow_udf(SPANS)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kinds = pa.array([r.kind for r in RULES])
-        for texts in batches:
+        for texts in in_runs(batches):
             found = spans_of_block(texts)
             flat = np.array([s for spans in found for s in spans], dtype=np.int32).reshape(-1, 3)
             fields = [kinds.take(pa.array(flat[:, 1])), pa.array(flat[:, 0]), pa.array(flat[:, 2])]
@@ -104,7 +105,7 @@ def masked_text(text: Column, mask: str = "[secret]") -> Column:
 
     @F.arrow_udf("string")
     def hide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_runs(batches):
             out = []
             for text, spans in zip(texts, spans_of_block(texts), strict=True):
                 whole = text.as_py()
