@@ -8,7 +8,6 @@ characters and maps them back, so tokens that hold part of a character are handl
 from __future__ import annotations
 
 import base64
-import functools
 import itertools
 import json
 import os
@@ -79,11 +78,6 @@ def tokenizer_definition(ranks: dict[bytes, int]) -> str:
     return json.dumps({"version": "1.0", "added_tokens": [], "model": model})
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(definition: str, offsets: bool) -> Encoder:
-    return Encoder(definition, offsets)
-
-
 def _pieces(texts: list[str | None]) -> Iterator[tuple[list[str], list[int], list[int]]]:
     """Runs of bounded length: the pieces, each one's text and its first character there."""
     parts, rows, starts, size = [], [], [], 0
@@ -111,7 +105,7 @@ class Encoder:
     `offsets` adds each token's first character and end to its id.
     """
 
-    def __init__(self, definition: str, offsets: bool):
+    def __init__(self, definition: str, offsets: bool = False):
         self.model = Tokenizer.from_str(definition).model
         self.spelling = dict(enumerate(byte_characters()))
         self.offsets = offsets
@@ -151,16 +145,15 @@ class Encoder:
         return out
 
 
-def encode_texts(texts: list[str | None], definition: str, offsets: bool = False) -> list[np.ndarray]:
-    """One row per token of each text: its id, and with `offsets` its first character and end.
+def encode_texts(texts: list[str | None], encoder: Encoder) -> list[np.ndarray]:
+    """One row per token of each text: its id, and with offsets its first character and end.
 
     Tokens that share a split character all cover that character.
     """
-    encoder = _encoder(definition, offsets)
     found: list[list[np.ndarray]] = [[] for _ in texts]
     for parts, rows, starts in _pieces(texts):
         for row, start, tokens in zip(rows, starts, encoder.tokens(parts), strict=True):
-            found[row].append(tokens + np.array([0, start, start], dtype=np.int32) if offsets and start else tokens)
+            found[row].append(tokens + np.array([0, start, start], dtype=np.int32) if encoder.offsets and start else tokens)
     none = np.zeros((0, encoder.width), dtype=np.int32)
     return [np.concatenate(parts) if parts else none for parts in found]
 
@@ -176,8 +169,9 @@ def token_ids(text: Column, ranks: dict[bytes, int], spark: SparkSession) -> Col
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value)
         for texts in in_runs(batches):
-            yield _lists([tokens[:, 0] for tokens in encode_texts(texts.to_pylist(), shared.value)])
+            yield _lists([tokens[:, 0] for tokens in encode_texts(texts.to_pylist(), encoder)])
 
     return encode(text)
 
@@ -188,8 +182,9 @@ def token_offsets(text: Column, ranks: dict[bytes, int], spark: SparkSession) ->
 
     @F.arrow_udf("struct<ids:array<int>,starts:array<int>,ends:array<int>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value, offsets=True)
         for texts in in_runs(batches):
-            found = encode_texts(texts.to_pylist(), shared.value, offsets=True)
+            found = encode_texts(texts.to_pylist(), encoder)
             columns = [_lists([tokens[:, i] for tokens in found]) for i in range(3)]
             yield pa.StructArray.from_arrays(columns, names=["ids", "starts", "ends"])
 

@@ -26,20 +26,20 @@ UNKNOWN = "und"
 # The low byte of a letter's code point picks its vector, so the letters of one alphabet
 # have vectors of their own. Entry 0 marks the edge of a word.
 _LETTERS = 256
-_CHARS = 1 << 18
+_CHARS = 1 << 17
 _TEXTS = 256
-_GRAMS = 1 << 13
+_GRAMS = 1 << 12
 
 
 @functools.cache
-def _tables(dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letter vectors for the three places, the vector number of each code point, scratch."""
+def _tables(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Letter vectors for the three places, and the vector number of each code point."""
     letters = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.int8), (_LETTERS, dimensions))
     places = np.stack([np.roll(letters, place, axis=1) for place in range(3)])
-    points = np.arange(sys.maxunicode + 1)
+    points = np.arange(sys.maxunicode + 1, dtype=np.int32)
     is_letter = np.fromiter((chr(p).isalpha() for p in points), dtype=bool, count=len(points))
     number = np.where(is_letter, np.maximum(points & 255, 1), 0).astype(np.uint32)
-    return places, number, np.zeros(_LETTERS**3, dtype=np.int32)
+    return places, number
 
 
 def _pieces(texts: list[str | None]) -> Iterator[tuple[list[str], np.ndarray]]:
@@ -65,7 +65,7 @@ def bundle(texts: list[str | None], groups: np.ndarray, count: int, dimensions:
     A trigram holds at least one letter; what is not a letter counts as a word edge, and
     several edges in a row as one. The work and memory of a step are bounded for any text.
     """
-    places, number, slot = _tables(dimensions)
+    places, number = _tables(dimensions)
     out = np.zeros((count, dimensions), dtype=np.float32)
     for parts, rows in _pieces(texts):
         lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) + 2
@@ -79,11 +79,7 @@ def bundle(texts: list[str | None], groups: np.ndarray, count: int, dimensions:
         code, owner = code[good], owner[:-2][good]
         if not len(code):
             continue
-        # Number the distinct trigrams of this run: the last place a code was written to.
-        slot[code] = np.arange(len(code))
-        distinct = code[slot[code] == np.arange(len(code))]
-        slot[distinct] = np.arange(len(distinct))
-        gram = slot[code]
+        distinct, gram = np.unique(code, return_inverse=True)
         into, owner_group = np.unique(groups[rows], return_inverse=True)
         owner = owner_group[owner]
         for first in range(0, len(distinct), _GRAMS):

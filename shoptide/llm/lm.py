@@ -106,7 +106,7 @@ def piece_scores(words: DataFrame, ranks: dict[bytes, int], smoothing: float = S
     shared = words.sparkSession.sparkContext.broadcast(tokenizer_definition(ranks))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, offsets=False)
+        encoder = Encoder(shared.value)
         total = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for batch in batches:
             for word, count in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):

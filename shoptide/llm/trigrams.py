@@ -89,7 +89,7 @@ class TrigramIndex:
     than the text it covers.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, wanted: set[bytes], step: int = 1 << 20):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, wanted: set[bytes], step: int = 1 << 18):
         self.size = len(offsets) - 1
         keys = {gram: gram[0] << 16 | gram[1] << 8 | gram[2] for gram in wanted}
         is_wanted = np.zeros(1 << 24, dtype=bool)
