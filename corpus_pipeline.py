@@ -21,7 +21,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     `lang` becomes the predicted language.
     """
     prototypes = language.language_prototypes(docs)
-    marked = docs.withColumn("_found", language.predicted_language(F.col("text"), prototypes))
+    # As a generated column, the prediction runs once and not again for the filter.
+    found = F.array(language.predicted_language(F.col("text"), prototypes))
+    marked = docs.withColumn("_found", F.explode(found))
     kept = marked.where(F.col("_found.lang") != language.UNKNOWN)
     return kept.withColumn("lang", F.col("_found.lang")).select(*docs.columns)
 
