@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shoptide.schemas import TOTALS_COLUMNS
 
@@ -45,11 +46,16 @@ def last_update_per_key(updates: DataFrame) -> DataFrame:
 
 
 def apply_updates(target: DataFrame, updates: DataFrame, value_columns: list[str]) -> DataFrame:
-    """The documents after applying `updates` (from `as_updates` / `deletes`) to `target`."""
-    last = last_update_per_key(updates)
-    kept = target.join(last.select("_id"), "_id", "left_anti")
-    written = last.filter(~F.col("_delete")).select("_id", *[F.col("value").getField(c).alias(c) for c in value_columns])
-    return kept.select("_id", *value_columns).unionByName(written)
+    """The documents after applying `updates` (from `as_updates` / `deletes`) to `target`.
+
+    Documents and last updates meet in one table, so the updates are computed once. A
+    document without an `_id` can't be named by an update and stays.
+    """
+    last = changed_documents(updates, value_columns).withColumn("_updated", F.lit(True))
+    rows = as_documents(target, value_columns).withColumn("_updated", F.lit(False)).unionByName(last)
+    has_update = F.max("_updated").over(Window.partitionBy("_id")) & F.col("_id").isNotNull()
+    rows = rows.withColumn("_replaced", has_update & ~F.col("_updated"))
+    return rows.where(~F.col("_replaced") & ~F.col("_deleted")).select("_id", *value_columns)
 
 
 def reconcile(stored: DataFrame, computed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.functions.buckets import range_count
 from shoptide.functions.records import CARD_MASK, extract_key_field as extract_key, mask_field as mask, set_schema_metadata as label, value_to_key as to_key
 from shoptide.operators import cdc, dimension
 from shoptide.plans import inputs
@@ -315,7 +316,7 @@ def product_latest(spark: SparkSession, base: str) -> DataFrame:
 def customer_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of every customer with the log positions it held between."""
     usable = inputs.usable_customer_events(spark, base)
-    bounds = inputs.seq_bounds(spark, inputs.customer_events(spark, base))
+    bounds = inputs.seq_bounds(inputs.customer_events(spark, base))
     return dimension.history(inputs.customers(spark, base), usable, CUSTOMER_COLUMNS, bounds)
 
 
@@ -333,7 +334,8 @@ def product_price_history(spark: SparkSession, base: str) -> DataFrame:
 
 def cdc_late_events(spark: SparkSession, base: str) -> DataFrame:
     """Customer change events captured later than events that follow them in the log."""
-    return cdc.late_events(inputs.customer_events(spark, base), inputs.scan_ranges(spark))
+    events = inputs.customer_events(spark, base)
+    return cdc.late_events(events, range_count(events))
 
 
 def cdc_change_counts(spark: SparkSession, base: str) -> DataFrame:

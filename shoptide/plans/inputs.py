@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.buckets import quantile_bounds
+from shoptide.functions.buckets import quantile_bounds, range_count
 from shoptide.operators import cdc, dimension, enrich
 from shoptide.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
-from shoptide.sources.tables import read_table, spread
+from shoptide.sources.tables import read_table
 from shoptide.sources.topic import decode_orders
 
 DB = "ecommerce"
@@ -17,19 +17,6 @@ CUSTOMERS = "customers"
 PRODUCTS = "products"
 
 
-# Ranges per key for running aggregates: one per shuffle partition, within these bounds.
-# Beyond a few thousand ranges a hot key's pieces are already small, while the cut points
-# (collected to the driver) and the range table keep growing.
-MIN_RANGES = 8
-MAX_RANGES = 4096
-
-
-def scan_ranges(spark: SparkSession) -> int:
-    """How many ranges a running aggregate splits each key into."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return min(MAX_RANGES, max(MIN_RANGES, partitions))
-
-
 def customers(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "shop_customers").select(*CUSTOMER_COLUMNS)
 
@@ -69,8 +56,8 @@ def current_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_records(spark: SparkSession, base: str) -> DataFrame:
-    """The orders topic as captured records, spread over the cores for decoding."""
-    return spread(read_table(spark, base, "order_log"))
+    """The orders topic as captured records."""
+    return read_table(spark, base, "order_log")
 
 
 def decoded(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -91,8 +78,8 @@ def enriched(spark: SparkSession, base: str, keep: tuple[str, ...] = ("partition
 def time_bounds(spark: SparkSession, base: str) -> list[int]:
     """Cut points of the orders topic's record times (microseconds), from one column."""
     times = read_table(spark, base, "order_log").select(F.unix_micros("timestamp").alias("t"))
-    return quantile_bounds(times, "t", scan_ranges(spark))
+    return quantile_bounds(times, "t", range_count(times))
 
 
-def seq_bounds(spark: SparkSession, events: DataFrame) -> list[int]:
-    return quantile_bounds(events.select("seq"), "seq", scan_ranges(spark))
+def seq_bounds(events: DataFrame) -> list[int]:
+    return quantile_bounds(events.select("seq"), "seq", range_count(events))

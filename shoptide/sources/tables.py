@@ -21,18 +21,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large table arrives as many splits and is left alone; a small, unsplittable file
-    (one row group) would otherwise leave per-record work such as JSON decoding to one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def scan_customers(spark: SparkSession, base: str) -> DataFrame:
     """The whole customers table, six columns, card numbers as stored."""
     return read_table(spark, base, "shop_customers").select(*CUSTOMER_COLUMNS)

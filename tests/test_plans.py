@@ -51,3 +51,13 @@ def test_totals_fold_orders_before_the_lookups(spark, base):
     # one shuffle of (customer, product) partial folds, one of per-customer partial folds
     assert len(by_customer) == 2 and any("product_id" in k for k in by_customer)
     assert "partial_count" in text and "partial_sum" in text
+
+
+@pytest.mark.parametrize(
+    "job, updates",
+    [(totals.totals_sink, totals.customer_totals), (totals.sink_upsert, totals.running_totals)],
+    ids=lambda j: j.__name__,
+)
+def test_the_sink_computes_its_updates_once(spark, base, job, updates):
+    scans = [plan(j(spark, base)).count("/order_log.parquet]") for j in (job, updates)]
+    assert scans[0] == scans[1] > 0
