@@ -2,8 +2,9 @@
 
 The model draws pieces of an existing byte-level vocabulary independently. A word can be cut
 into pieces in many ways, and its probability is the sum over all of them: a forward pass
-over the lattice of cuts. Piece probabilities are learned from the training texts, as is the
-plain word model that the score is reported beside.
+over the lattice of cuts. A word that the training texts hold is also a piece of its own, so
+the model knows more words the more texts it learns from. Piece probabilities are learned from
+the training texts, as is the plain word model that the score is reported beside.
 
 Both models work word by word. Common words, of which there can be only so many, are known to
 every task. For the others, texts are handled in blocks that carry a table of their own words
@@ -126,10 +127,24 @@ def spelled(word: bytes) -> bytes:
     return word if word == END else b" " + word
 
 
-def _values(words: pa.Table, least: float) -> np.ndarray:
+def whole_or_cut(count: np.ndarray, cut: np.ndarray, tokens: int, types: int) -> np.ndarray:
+    """log10 probability of words, taken whole as the training texts hold them or cut up.
+
+    `count` is how often they hold each word and `cut` its log10 probability over all cuts.
+    The share of cut words is that of new words among the `tokens`: each of the `types` was
+    new once. Without training texts, all words are cut.
+    """
+    new = max(types, 1)
+    whole = np.log(count, out=np.full(len(count), -np.inf), where=count > 0)
+    return (np.logaddexp(whole, cut * math.log(10) + math.log(new)) - math.log(tokens + new)) / math.log(10)
+
+
+def _values(words: pa.Table, tokens: int, types: int) -> np.ndarray:
     """Of each word: log10 under the word model and the subword model, whether it is known."""
     count = words["count"].to_numpy()
-    return np.stack([np.log10(count + SMOOTHING) - least, words["score"].to_numpy(), count > 0], axis=1)
+    least = math.log10(max(tokens + SMOOTHING * (types + 1), SMOOTHING))
+    score = whole_or_cut(count, words["score"].to_numpy(), tokens, types)
+    return np.stack([np.log10(count + SMOOTHING) - least, score, count > 0], axis=1)
 
 
 def score_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -148,8 +163,8 @@ def score_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     words = written(_word_counts(docs), "words")
     known = words.where("count > 0")
     tokens, types = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    shared = spark.sparkContext.broadcast(piece_scores(known, ranks))
-    least = math.log10(max(tokens + SMOOTHING * (types + 1), SMOOTHING))
+    # Cut words are new ones, so each word teaches its pieces once, as when it was new.
+    shared = spark.sparkContext.broadcast(piece_scores(known.select("word", F.lit(1).alias("count")), ranks))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = shared.value
@@ -160,13 +175,13 @@ def score_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     scored = written(words.mapInArrow(scores, "word binary, count long, score double"), "word-scores")
     often = scored.where((F.col("count") > 0) & (F.col("count") >= tokens * COMMON)).toArrow()
-    common = spark.sparkContext.broadcast(({w: i for i, w in enumerate(often["word"].to_pylist())}, _values(often, least)))
+    common = spark.sparkContext.broadcast(({w: i for i, w in enumerate(often["word"].to_pylist())}, _values(often, tokens, types)))
     tables = _rare_words(docs, common).join(scored, "word")
 
     def total(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
         often, values = common.value
         rare = {word: i for i, word in enumerate(words["word"].to_pylist(), len(often))}
-        values = np.concatenate([values, _values(words, least)])
+        values = np.concatenate([values, _values(words, tokens, types)])
         rows = []
         for text in texts["text"]:
             at = [often[word] if word in often else rare[word] for word in words_of(text.as_py())]
