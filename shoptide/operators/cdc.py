@@ -303,3 +303,51 @@ def malformed_events(events: DataFrame, db: str, table: str) -> DataFrame:
         .select(F.lit(table).alias("table_name"), "seq", "op", "reason")
         .distinct()
     )
+
+
+def deleted_ids(usable: DataFrame) -> DataFrame:
+    """Ids whose latest usable event is a delete."""
+    return usable.groupBy("id").agg(F.max_by("deleted", "seq").alias("_gone")).where("_gone").select("id")
+
+
+def without_images_of(events: DataFrame, ids: DataFrame, columns: list[str]) -> DataFrame:
+    """One event per seq; row images of `ids` keep their id and lose all other columns.
+
+    An image without an id belongs to the id of the event's other image.
+    """
+    own = {side: ids.select(F.col("id").alias(f"_{side}")) for side in ("before", "after")}
+    marked = events.select("seq", "op", "before", "after", "source", "captured_at").distinct()
+    for side, known in own.items():
+        marked = marked.join(known, F.col(f"{side}.id") == F.col(f"_{side}"), "left")
+
+    def image(side: str, other: str) -> Column:
+        whole, empty = F.col(side), F.col(side)
+        for field in events.schema[side].dataType:
+            if field.name in columns and field.name != "id":
+                empty = empty.withField(field.name, F.lit(None).cast(field.dataType))
+        gone = F.col(f"_{side}").isNotNull() | (F.col(f"{side}.id").isNull() & F.col(f"_{other}").isNotNull())
+        return F.when(gone, empty).otherwise(whole).alias(side)
+
+    return marked.select("seq", "op", image("before", "after"), image("after", "before"), "source", "captured_at")
+
+
+def event_accounts(events: DataFrame, db: str, table: str) -> DataFrame:
+    """One row that says what became of the events of a change log: `events`, redelivered
+    `copies`, and of each seq once: `not_captured` (another table's), `skipped` (malformed),
+    `published`, and among those `tombstones` (deletes)."""
+    captured = F.coalesce(from_table(db, table), F.lit(False))
+    usable = captured & F.coalesce(is_usable(), F.lit(False))
+    once = events.groupBy("seq").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(captured).alias("captured"),
+        F.max(usable).alias("usable"),
+        F.max(usable & (F.col("op") == "d")).alias("gone"),
+    )
+    return once.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("events"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("copies"),
+        F.count_if(~F.col("captured")).alias("not_captured"),
+        F.count_if(F.col("captured") & ~F.col("usable")).alias("skipped"),
+        F.count_if("usable").alias("published"),
+        F.count_if("gone").alias("tombstones"),
+    )

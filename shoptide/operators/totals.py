@@ -196,3 +196,36 @@ def price_drift(enriched: DataFrame) -> DataFrame:
         .select("partition", "offset", "id", "total_amount", "repriced")
     )
 
+
+
+def weekly_retention(orders: DataFrame, time_col: str = "timestamp") -> DataFrame:
+    """Customers of each cohort who ordered again, by weeks since their first order.
+
+    Weeks start on Monday, 00:00 UTC. A customer's weeks fold before the shuffle, so one with
+    many orders moves as a short list of weeks.
+    """
+    day = F.floor(F.unix_micros(time_col) / 86_400_000_000).cast("int")
+    monday = day - F.pmod(day + 3, F.lit(7))  # day 0 was a Thursday
+    weeks = orders.groupBy("customer_id").agg(F.collect_set(monday).alias("weeks"))
+    weeks = weeks.select(F.array_min("weeks").alias("first"), F.explode("weeks").alias("week"))
+    counts = weeks.groupBy("first", "week").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("week") == F.col("first"), F.col("customers"))).over(Window.partitionBy("first"))
+    return counts.select(
+        F.date_from_unix_date("first").alias("cohort_week"),
+        ((F.col("week") - F.col("first")) / 7).cast("int").alias("weeks_after"),
+        "customers",
+        size.alias("cohort_size"),
+    )
+
+
+def late_arrivals(arrivals: DataFrame, bounds: list[int]) -> DataFrame:
+    """Records produced before the latest one that had arrived in their partition, and how
+    many whole milliseconds before. `bounds` cut the order of arrival."""
+    staged = arrivals.select(
+        "arrival", "partition", "order_id", "produced_at", "arrived_at", F.unix_micros("produced_at").alias("_at")
+    )
+    scanned = prefix_scan(staged, ["partition"], ["arrival"], [Running("_latest", "max", F.col("_at"))], bounds, inclusive=False)
+    lag = F.floor((F.col("_latest") - F.col("_at")) / 1000).cast("long")
+    return scanned.where(F.col("_at") < F.col("_latest")).select(
+        "arrival", "partition", "order_id", "produced_at", "arrived_at", lag.alias("lag_ms")
+    )

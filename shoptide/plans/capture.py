@@ -4,6 +4,7 @@ keyed topic records, current tables, version histories and change reports."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from shoptide.plans import inputs
 from shoptide.schemas import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA_NAME, PRODUCT_COLUMNS, PRODUCT_SCHEMA_NAME
 from shoptide.sources.tables import scan_customers as read_customers, scan_products as read_products
 
+log = logging.getLogger(__name__)
+
 # Default moment of the customers-table-as-of job: 2026-02-16 00:00:00 UTC.
 DEFAULT_STATE_AT = dt.datetime(2026, 2, 16, tzinfo=dt.timezone.utc)
 
@@ -467,3 +470,45 @@ WHERE op = 'u' AND "before".level IS DISTINCT FROM "after".level
 def level_changes(spark: SparkSession, base: str) -> DataFrame:
     """Customer updates that change the level, from and to, to follow loyalty moves."""
     return dimension.field_changes(inputs.usable_customer_events(spark, base), "level")
+
+
+_ACCOUNT_SQL = """
+SELECT '{table}' AS table_name, (SELECT count(*) FROM shop_{table}) AS snapshot, count(*) AS events,
+       count(*) - count(DISTINCT seq) AS copies,
+       count(DISTINCT seq) FILTER (WHERE NOT captured) AS not_captured,
+       count(DISTINCT seq) FILTER (WHERE captured) - (SELECT count(*) FROM {usable}) AS skipped,
+       (SELECT count(*) FROM {usable}) AS published,
+       (SELECT count(*) FROM {usable} WHERE op = 'd') AS tombstones,
+       (SELECT count(*) FROM ({records})) AS records
+FROM (SELECT seq, coalesce(struct_extract(source, 'db') = 'ecommerce'
+                           AND struct_extract(source, 'table') = '{table}', false) AS captured FROM {log})
+"""
+
+CAPTURE_RECONCILIATION_SQL = (
+    "WITH " + USABLE_CUSTOMER_EVENTS_SQL + "," + USABLE_PRODUCT_EVENTS_SQL
+    + _ACCOUNT_SQL.format(table="customers", log="customer_cdc", usable="usable_customer_events", records=CDC_CUSTOMERS_SQL)
+    + "UNION ALL"
+    + _ACCOUNT_SQL.format(table="products", log="product_cdc", usable="usable_product_events", records=CDC_PRODUCTS_SQL)
+)
+
+
+def capture_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """What became of every change event of both tables, and how many records that makes.
+
+    One row per table; the records are counted from the topics' own records, so the figures
+    check each other. Skipped events are reported as a warning.
+    """
+    accounts = []
+    for name, table, events, records in (
+        (inputs.CUSTOMERS, inputs.customers, inputs.customer_events, cdc_customers),
+        (inputs.PRODUCTS, inputs.products, inputs.product_events, cdc_products),
+    ):
+        found = cdc.event_accounts(events(spark, base), inputs.DB, name)
+        snapshot, topic = (df(spark, base).agg(F.count(F.lit(1))).scalar() for df in (table, records))
+        accounts.append(found.select(F.lit(name).alias("table_name"), snapshot.alias("snapshot"), "*", topic.alias("records")))
+    both = accounts[0].unionByName(accounts[1])
+    rows = both.collect()
+    for row in rows:
+        if row.skipped:
+            log.warning("skipped %d malformed %s change events", row.skipped, row.table_name)
+    return spark.createDataFrame(rows, both.schema)

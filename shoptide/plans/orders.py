@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from shoptide.functions.buckets import quantile_bounds, range_count
 from shoptide.functions.money import floor_to_cents
 from shoptide.operators import enrich, totals
 from shoptide.plans import inputs
 from shoptide.plans.capture import CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL, USABLE_CUSTOMER_EVENTS_SQL, USABLE_PRODUCT_EVENTS_SQL
 from shoptide.sources.batches import batch_folder, is_committed, write_batch
+from shoptide.sources.tables import read_table
 from shoptide.sources.topic import decode_orders, encode_orders, quarantined, read_typed, write_typed
 
 # Orders at or above this amount are expensive; the below-limit job keeps the rest.
@@ -342,3 +344,34 @@ def product_cost_at_order(spark: SparkSession, base: str) -> DataFrame:
         (F.col("total_amount") == repriced).alias("matches"),
     )
 
+
+
+WEEKLY_RETENTION_SQL = "WITH " + DECODED_SQL + """,
+weeks AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', "timestamp") AS DATE) AS week FROM decoded),
+cohorts AS (SELECT customer_id, min(week) AS cohort_week FROM weeks GROUP BY customer_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS INTEGER) AS weeks_after,
+       count(*) AS customers, any_value(cohort_size) AS cohort_size
+FROM weeks JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_week)
+GROUP BY cohort_week, week
+"""
+
+LATE_ORDER_IMPACT_SQL = """
+SELECT arrival, "partition", order_id, produced_at, arrived_at,
+       CAST(floor((epoch_us(latest) - epoch_us(produced_at)) / 1000) AS BIGINT) AS lag_ms
+FROM (SELECT *, max(produced_at) OVER (PARTITION BY "partition" ORDER BY arrival
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM order_arrivals)
+WHERE produced_at < latest
+"""
+
+
+def weekly_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the customers who first ordered in a week, how many ordered in each week since."""
+    return totals.weekly_retention(inputs.decoded(spark, base, keep=("timestamp",)))
+
+
+def late_order_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Orders whose producer time lags records that arrived before them, and by how much."""
+    arrivals = read_table(spark, base, "order_arrivals")
+    return totals.late_arrivals(arrivals, quantile_bounds(arrivals, "arrival", range_count(arrivals)))

@@ -14,7 +14,7 @@ import pandas as pd
 
 TABLES = [
     "shop_customers", "shop_products", "customer_cdc", "product_cdc", "order_requests",
-    "order_log", "total_docs", "customer_inserts",
+    "order_log", "total_docs", "customer_inserts", "order_arrivals",
 ]
 
 
