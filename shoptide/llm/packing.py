@@ -148,14 +148,19 @@ def improved(lengths: np.ndarray, home: np.ndarray, capacity: int) -> np.ndarray
 
     The emptiest bin hands over one or two of its pieces, for one or none in return. Of all
     such exchanges with fuller bins, the one that adds most to the sum of squared fills is made,
-    until the bin is empty or has no more to offer; then the next bin's turn comes.
+    until the bin is empty or has no more to offer; then the next bin's turn comes. It ends when
+    a whole turn of all bins changes nothing.
     """
     home = home.copy()
     fill = np.bincount(home, weights=lengths).astype(np.int64)
     bins = np.arange(len(fill))
     least = math.ceil(lengths.sum() / capacity)
-    tried = fill == capacity
-    while not tried.all() and (fill > 0).sum() > least:
+    tried, changed = fill == capacity, False
+    while (fill > 0).sum() > least:
+        if tried.all():
+            if not changed:
+                break
+            tried, changed = (fill == capacity) | (fill == 0), False
         source = int(np.where(tried, capacity + 1, fill).argmin())
         mine = np.flatnonzero(home == source)
         first, second = np.triu_indices(len(mine))  # the diagonal stands for single pieces
@@ -177,7 +182,7 @@ def improved(lengths: np.ndarray, home: np.ndarray, capacity: int) -> np.ndarray
             home[at] = source
         fill[target] += grown[at]
         fill[source] -= grown[at]
-        tried[source] = fill[source] == 0
+        tried[source], changed = fill[source] == 0, True
     return home
 
 
