@@ -9,9 +9,9 @@ once and remembered by its ids.
 from __future__ import annotations
 
 import hashlib
-import itertools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,9 +36,10 @@ COMMON = 1 << 19
 
 # Characters split at once; words and windows remembered.
 _CHARS = 1 << 20
-_KNOWN = 250_000
+_KNOWN = 400_000
 # Neither vocabulary has tokens that go on over a space after something else.
 _WORD = re.compile(r"(?<=\S) ")
+_WIDE = re.compile(r"(?:\A|\s) ")
 
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 
@@ -73,7 +74,8 @@ class Aligner:
         for number in range(self.pieces.get_piece_size()):
             piece = self.pieces.id_to_piece(number)
             self.b.append(bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(number) else piece.replace("▁", " ").encode())
-        self.lengths = [np.array([*map(len, table)], dtype=np.int64) for table in (self.a, self.b)]
+        self.sizes = [[*map(len, table)] for table in (self.a, self.b)]
+        self.lengths = [np.array(sizes, dtype=np.int64) for sizes in self.sizes]
         self.spaced = [np.array([token.startswith(b" ") for token in table]) for table in (self.a, self.b)]
         self.parts: dict[str, list[int]] = {}
         self.words: dict[str, tuple[bytes, bytes] | None] = {}
@@ -92,14 +94,15 @@ class Aligner:
             a = [i for part in self.split(" " + word) for i in self._part(part)]
             data = b" " + word.encode()
             same = b"".join([self.a[i] for i in a]) == data == b"".join([self.b[i] for i in b])
-            self.words[word] = (np.array(a, dtype=np.int32).tobytes(), np.array(b, dtype=np.int32).tobytes()) if same else None
+            self.words[word] = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Both tokenizers' ids of a whole text; None where one of them changes its bytes."""
         found, start = [], 0
         while start <= len(text):
             cut = _WORD.search(text, start + _CHARS)
-            words = _WORD.split(text[start : cut.start() if cut else None])
+            run = text[start : cut.start() if cut else None]
+            words = _WORD.split(run) if _WIDE.search(run) else run.split(" ")
             start = cut.end() if cut else len(text) + 1
             for memory in (self.words, self.parts):
                 if len(memory) > _KNOWN:
@@ -112,27 +115,31 @@ class Aligner:
         a, b = (np.frombuffer(b"".join(found[side::2]), dtype=np.int32) for side in range(2))
         return a, b
 
-    def _aligned(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
+    def _aligned(self, ids_a: bytes, ids_b: bytes) -> tuple[str, bytes]:
         """The groups of a window as text, and its links as numbers."""
-        groups, links = [], [(a[0], b[0])]
+        a, b, width = array("i", ids_a), array("i", ids_b), len(self.b)
+        if len(a) == 1 or len(b) == 1:
+            links = [x * width + y for x in a for y in b]
+            return f"{','.join(map(str, a))}|{','.join(map(str, b))}", array("q", links).tobytes()
+        sizes_a, sizes_b = self.sizes
+        groups, links = [], [a[0] * width + b[0]]
         i = j = first_a = first_b = 0
-        end_a, end_b = len(self.a[a[0]]), len(self.b[b[0]])
+        ahead = sizes_a[a[0]] - sizes_b[b[0]]  # bytes by which A's token ends later
         while True:
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_a : i + 1]))}|{','.join(map(str, b[first_b : j + 1]))}")
+            if not ahead:
                 i, j = i + 1, j + 1
+                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
                 if i == len(a):
-                    break
+                    return ";".join(groups), array("q", links).tobytes()
                 first_a, first_b = i, j
-                end_a, end_b = end_a + len(self.a[a[i]]), end_b + len(self.b[b[j]])
-            elif end_a < end_b:
+                ahead = sizes_a[a[i]] - sizes_b[b[j]]
+            elif ahead < 0:
                 i += 1
-                end_a += len(self.a[a[i]])
+                ahead += sizes_a[a[i]]
             else:
                 j += 1
-                end_b += len(self.b[b[j]])
-            links.append((a[i], b[j]))
-        return ";".join(groups), np.array([x * len(self.b) + y for x, y in links], dtype=np.int64).tobytes()
+                ahead -= sizes_b[b[j]]
+            links.append(a[i] * width + b[j])
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray]:
         """The groups of a text as text (`a1,a2|b1;a3|b2,b3`) and all its links as numbers."""
@@ -143,13 +150,13 @@ class Aligner:
         data_a, data_b = a.tobytes(), b.tobytes()
         if len(self.windows) > _KNOWN:
             self.windows.clear()
-        found = []
-        for (i, k), (j, m) in zip(itertools.pairwise(cuts_a), itertools.pairwise(cuts_b), strict=True):
-            ids = data_a[i:k], data_b[j:m]
-            if (window := self.windows.get(ids)) is None:
-                window = self._aligned(*(np.frombuffer(part, dtype=np.int32).tolist() for part in ids))
-                self.windows[ids] = window
-            found.append(window)
+        ids = [
+            (data_a[i:k], data_b[j:m])
+            for i, k, j, m in zip(cuts_a[:-1], cuts_a[1:], cuts_b[:-1], cuts_b[1:], strict=True)
+        ]
+        for window in set(ids).difference(self.windows):
+            self.windows[window] = self._aligned(*window)
+        found = [self.windows[window] for window in ids]
         return ";".join([groups for groups, _ in found]), np.frombuffer(b"".join([links for _, links in found]), dtype=np.int64)
 
 
