@@ -23,9 +23,10 @@ from shoptide.llm.tables import documents
 DIMENSIONS = 1024
 UNKNOWN = "und"
 
-# The low byte of a letter's code point picks its vector, so the letters of one alphabet
-# have vectors of their own. Entry 0 marks the edge of a word.
-_LETTERS = 256
+# A letter's code point picks its vector. Alphabets have vectors of their own; the many letters
+# from U+1000 on, such as Chinese ones, are spread over all. Entry 0 marks the edge of a word.
+_BITS = 12
+_LETTERS = 1 << _BITS
 _CHARS = 1 << 17
 _TEXTS = 256
 _GRAMS = 1 << 12
@@ -38,7 +39,8 @@ def _tables(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     places = np.stack([np.roll(letters, place, axis=1) for place in range(3)])
     points = np.arange(sys.maxunicode + 1, dtype=np.int32)
     is_letter = np.fromiter((chr(p).isalpha() for p in points), dtype=bool, count=len(points))
-    number = np.where(is_letter, np.maximum(points & 255, 1), 0).astype(np.uint32)
+    spread = points.astype(np.uint64) * np.uint64(2654435761) % np.uint64(_LETTERS - 1) + np.uint64(1)
+    number = np.where(is_letter, np.where(points < _LETTERS, points, spread), 0).astype(np.uint64)
     return places, number
 
 
@@ -74,7 +76,7 @@ def bundle(texts: list[str | None], groups: np.ndarray, count: int, dimensions:
         keep = np.ones(len(letters), dtype=bool)
         keep[1:] = (letters[1:] > 0) | (letters[:-1] > 0) | (owner[1:] != owner[:-1])
         letters, owner = letters[keep], owner[keep]
-        code = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
+        code = letters[:-2] << np.uint64(2 * _BITS) | letters[1:-1] << np.uint64(_BITS) | letters[2:]
         good = (owner[2:] == owner[:-2]) & (code > 0)
         code, owner = code[good], owner[:-2][good]
         if not len(code):
@@ -83,8 +85,10 @@ def bundle(texts: list[str | None], groups: np.ndarray, count: int, dimensions:
         into, owner_group = np.unique(groups[rows], return_inverse=True)
         owner = owner_group[owner]
         for first in range(0, len(distinct), _GRAMS):
-            some = distinct[first : first + _GRAMS]
-            vectors = (places[0][some >> 16] * places[1][some >> 8 & 255] * places[2][some & 255]).astype(np.float32)
+            some = distinct[first : first + _GRAMS].astype(np.int64)
+            last = _LETTERS - 1
+            vectors = places[0][some >> 2 * _BITS] * places[1][some >> _BITS & last] * places[2][some & last]
+            vectors = vectors.astype(np.float32)
             here = slice(None) if len(distinct) <= _GRAMS else (gram >= first) & (gram < first + _GRAMS)
             cells = owner[here] * len(some) + gram[here] - first
             counts = np.bincount(cells, minlength=len(into) * len(some)).reshape(len(into), -1)

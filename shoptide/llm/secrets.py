@@ -42,7 +42,14 @@ RULES = (
     ),
     Rule("access", re.compile(r"AKIA[A-Z0-9]+"), least=16),
     Rule("hex", re.compile(r"[0-9a-f]{32,}")),
-    Rule("private_key", re.compile(r"-----BEGIN (?:RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----[A-Za-z0-9+/=\s]+")),
+    # A header alone is no secret: the key's text and its last line must follow.
+    Rule(
+        "private_key",
+        re.compile(
+            r"-----BEGIN (?:RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----\s*(?:[A-Za-z-]+: [^\n]*\s+)*"
+            r"[A-Za-z0-9+/=]{16,}[A-Za-z0-9+/=\s]*-----END (?:RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----"
+        ),
+    ),
     Rule("code_host", re.compile(r"gh[pousr]_[A-Za-z0-9]{36,}")),
 )
 
