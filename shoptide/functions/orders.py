@@ -23,11 +23,22 @@ def _type(field: Column) -> Column:
 
 
 def _one_object(value: Column, fields: str) -> Column:
-    """`value` parsed as an array around it, which only a single whole JSON value survives;
-    null for anything else, quotes or numbers that JSON doesn't have included."""
+    """`value` parsed as one whole JSON object; null for anything else, quotes or numbers that
+    JSON doesn't have included.
+
+    The parser stops at the end of the first value and ignores what follows. The text is
+    therefore put into an array before an end mark, which holds a hash of the text, so that no
+    text can contain its own: only a single whole value leaves the mark in second place.
+    """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{fields}>>", strict)
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    mark = F.xxhash64(value).cast("string")
+    marked = F.concat(F.lit("["), value, F.lit(',{"_end":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(marked, f"array<struct<{fields}, _end: string>>", strict)
+    # The one-element array names the parsed text, which is otherwise parsed at each mention.
+    whole = F.transform(
+        F.array(parsed), lambda found: F.when((F.size(found) == 2) & (F.get(found, F.lit(1))["_end"] == mark), found[0])
+    )
+    return whole[0]
 
 
 def is_json_object(value: Column) -> Column:

@@ -8,10 +8,13 @@ partition split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.operators.scan import Running, prefix_scan
+from shoptide.functions.buckets import quantile_bounds, range_bucket
+from shoptide.sources.tables import staged
 
 REQUIRED_MESSAGE = "Enriched order is missing a required field"
 
@@ -127,51 +130,83 @@ def orphans(orders: DataFrame, customers: DataFrame, products: DataFrame) -> Dat
     )
 
 
-def _null_of(df: DataFrame, *cols: str):
-    """A null literal of the struct type formed by `cols` of `df`."""
-    return F.lit(None).cast(df.select(F.struct(*cols).alias("s")).schema["s"].dataType)
+# A key with more versions than this has them cut into time ranges of about as many.
+VERSIONS = 50_000
+
+# Steps of a binary search through an array of any length.
+_STEPS = [1 << bit for bit in reversed(range(31))]
+
+
+def _versions_until(versions: Column, time: Column) -> Column:
+    """How many of `versions`, an array in order of `time`, begin at `time` or before."""
+
+    def further(count: Column, step: Column) -> Column:
+        begins = F.get(versions, count + step - 1)["time"]
+        return F.when((count + step <= F.size(versions)) & (begins <= time), count + step).otherwise(count)
+
+    return F.aggregate(F.array(*map(F.lit, _STEPS)), F.lit(0), further)
+
+
+def version_arrays(versions: DataFrame, split: DataFrame, bounds: list[int]) -> DataFrame:
+    """The versions of each key in order of time: _id, _part, versions, earlier.
+
+    Each entry of `versions` has a `time` and the version `current` from then on, which is the
+    one with the highest (rank, seq) so far. Keys in `split` have one row for every range
+    between `bounds`, where `earlier` is what was current before it; other keys have part 0.
+    """
+    ids = split.select(F.col("id").alias("_split"))
+    parted = versions.join(ids, F.col("id") == F.col("_split"), "left").select(
+        "id",
+        "time",
+        F.when(F.col("_split").isNull(), F.lit(0)).otherwise(range_bucket(F.col("time"), bounds)).alias("_part"),
+        F.struct("_rank", "seq", "deleted", "row").alias("version"),
+    )
+    so_far = Window.partitionBy("id", "_part").orderBy("time", "version").rowsBetween(Window.unboundedPreceding, 0)
+    entry = F.struct("time", F.max("version").over(so_far).alias("current"))
+    arrays = parted.select("id", "_part", entry.alias("entry")).groupBy("id", "_part")
+    arrays = arrays.agg(F.sort_array(F.collect_list("entry")).alias("versions"))
+    # Every part of a split key needs a row, also one in which nothing changed.
+    parts = split.select("id", F.explode(F.sequence(F.lit(0), F.lit(len(bounds)))).alias("_part"))
+    nothing = F.array().cast(arrays.schema["versions"].dataType)
+    arrays = arrays.unionByName(parts.select("id", "_part", nothing.alias("versions")))
+    arrays = arrays.groupBy("id", "_part").agg(F.flatten(F.collect_list("versions")).alias("versions"))
+    before = Window.partitionBy("id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.max(F.get("versions", F.size("versions") - 1)["current"]).over(before)
+    return arrays.select(F.col("id").alias("_id"), "_part", "versions", earlier.alias("earlier"))
 
 
 def as_of_lookup(
-    facts: DataFrame,
-    fact_key: str,
-    fact_time: str,
-    versions: DataFrame,
-    columns: list[str],
-    bounds: list[int],
+    facts: DataFrame, fact_key: str, fact_time: str, versions: DataFrame, columns: list[str], most: int = VERSIONS
 ) -> DataFrame:
     """Attach to each fact the version of `versions` current at the fact's time.
 
     versions: id, time_us (null for snapshot rows), _rank (0 snapshot, 1 event), seq,
     deleted, row. The current version is the one with the highest (rank, seq) among
-    versions at or before the fact's time; a change at the same instant comes first. The
-    facts and versions are scanned together per key and time range, so a key with many
-    facts is spread over several tasks.
+    versions at or before the fact's time; a change at the same instant comes first. Facts
+    without a current version drop out.
+
+    A key's versions are an array in order of time, so that one join brings each fact to them
+    and a binary search finds the current one. The facts are read once. The arrays are staged
+    first: a key with very many facts is then split like in any skewed join. Keys with over
+    `most` versions have an array for each of several time ranges.
     """
     lowest = F.lit(-(2**63)).cast("long")
-    fact_rows = facts.select(
-        F.col(fact_key).alias("_key"),
-        F.coalesce(F.unix_micros(F.col(fact_time)), lowest).alias("_t"),
-        F.lit(1).alias("_side"),
-        _null_of(versions, "_rank", "seq", "deleted", "row").alias("_v"),
-        F.struct(*[F.col(c) for c in facts.columns]).alias("_fact"),
-    )
-    version_rows = versions.select(
-        F.col("id").alias("_key"),
-        F.coalesce(F.col("time_us"), lowest).alias("_t"),
-        F.lit(0).alias("_side"),
-        F.struct("_rank", "seq", "deleted", "row").alias("_v"),
-        _null_of(facts, *facts.columns).alias("_fact"),
-    )
-    scanned = prefix_scan(
-        fact_rows.unionByName(version_rows),
-        ["_key"],
-        ["_t", "_side"],
-        [Running("_cur", "max", F.col("_v"))],
-        bounds,
-    )
-    found = scanned.filter((F.col("_side") == 1) & F.col("_cur").isNotNull() & ~F.col("_cur.deleted"))
-    return found.select("_fact.*", *[F.col("_cur.row").getField(c).alias(c) for c in columns if c != "id"])
+    versions = staged(versions.withColumn("time", F.coalesce("time_us", lowest)), "versions")
+    split = staged(versions.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most), "split-keys")
+    largest = split.agg(F.max("n")).first()[0] or 0
+    times = versions.join(split, "id", "left_semi").where("time_us is not null").select("time")
+    bounds = quantile_bounds(times, "time", math.ceil(largest / most)) if largest else []
+    arrays = staged(version_arrays(versions, split, bounds), "version-arrays")
+
+    time = F.coalesce(F.unix_micros(fact_time), lowest)
+    ids = split.select(F.col("id").alias("_split"))
+    placed = facts.withColumn("_time", time).join(ids, F.col(fact_key) == F.col("_split"), "left")
+    part = F.when(F.col("_split").isNull(), F.lit(0)).otherwise(range_bucket(F.col("_time"), bounds))
+    found = placed.withColumn("_place", part).join(arrays, (F.col(fact_key) == F.col("_id")) & (F.col("_place") == F.col("_part")))
+    last = F.get("versions", _versions_until(F.col("versions"), F.col("_time")) - 1)["current"]
+    found = found.select(*[F.col(c) for c in facts.columns], F.explode(F.array(F.greatest("earlier", last))).alias("_current"))
+    found = found.where(F.col("_current").isNotNull() & ~F.col("_current.deleted"))
+    return found.select(*facts.columns, *[F.col("_current.row").getField(c).alias(c) for c in columns if c != "id"])
 
 
 def timed_versions(table: DataFrame, usable: DataFrame, columns: list[str]) -> DataFrame:
@@ -201,10 +236,9 @@ def enrich_as_of(
     product_versions: DataFrame,
     customer_columns: list[str],
     product_columns: list[str],
-    bounds: list[int],
     time_col: str = "timestamp",
 ) -> DataFrame:
     """Enriched orders, each seeing the customer and product versions current at its own
     `time_col`. A customer deleted by then is a miss; recreated later, it matches again."""
-    with_customer = as_of_lookup(orders, "customer_id", time_col, customer_versions, customer_columns, bounds)
-    return as_of_lookup(with_customer, "product_id", time_col, product_versions, product_columns, bounds)
+    with_customer = as_of_lookup(orders, "customer_id", time_col, customer_versions, customer_columns)
+    return as_of_lookup(with_customer, "product_id", time_col, product_versions, product_columns)

@@ -250,7 +250,6 @@ def enriched_as_of_rows(spark: SparkSession, base: str, keep: tuple[str, ...] =
     )
     matched = enrich.enrich_as_of(
         orders, cust, prod, ["id", "customer_name", "customer_address"], ["id", "product_name", "product_cost"],
-        inputs.time_bounds(spark, base),
     )
     return enrich.enriched_of(matched, keep)
 
@@ -330,7 +329,7 @@ def product_cost_at_order(spark: SparkSession, base: str) -> DataFrame:
         inputs.products(spark, base), inputs.usable_product_events(spark, base, distinct=False),
         ["id", "product_name", "product_cost"],
     )
-    priced = enrich.as_of_lookup(orders, "product_id", "timestamp", prod, ["id", "product_cost"], inputs.time_bounds(spark, base))
+    priced = enrich.as_of_lookup(orders, "product_id", "timestamp", prod, ["id", "product_cost"])
     repriced = floor_to_cents(F.col("product_quantity"), F.coalesce(F.col("product_cost"), F.lit(0.0)))
     return priced.select(
         "partition",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.schemas import CUSTOMER_COLUMNS
+from shoptide.session import fresh_folder
 
 
 def table_path(base: str, name: str) -> str:
@@ -21,6 +22,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """`df` written once to a new folder under `spark.checkpoint.dir` and read from there.
+
+    For tables that several branches of a plan read: their steps run once, and a lost executor
+    costs a read. Joins against them can be split where a key has very many rows.
+    """
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def scan_customers(spark: SparkSession, base: str) -> DataFrame:
     """The whole customers table, six columns, card numbers as stored."""
     return read_table(spark, base, "shop_customers").select(*CUSTOMER_COLUMNS)

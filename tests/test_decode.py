@@ -81,3 +81,16 @@ def test_decode_matches_model(spark, texts):
     set_aside = {r.offset for r in quarantined(records).collect()}
     assert set_aside == set(range(len(texts))) - set(expected)
     assert records.count() == len(got) + len(set_aside)
+
+
+def test_text_around_an_order_keeps_it_from_decoding(spark):
+    # Made-up payloads: an order, and the same with text before or after it.
+    order = '{"id":"a","total_amount":1.5,"product_id":"p","product_quantity":1,"customer_id":"c"}'
+    tails = ["] trailing", '],[{"id":"b"}', "]", ",", "," + order, " trailing", order, ',{"_end":"1"}', ',{"_end":"1"}]', "}"]
+    texts = [order, f" {order}\n", *[order + tail for tail in tails], f"[{order}]", f"x{order}", "null", "1", ""]
+    records = spark.createDataFrame(
+        [(f"k{i}", t, "t", 0, i) for i, t in enumerate(texts)], "key string, value string, topic string, partition int, offset long"
+    )
+    assert sorted(r.offset for r in decode_orders(records).collect()) == [0, 1]
+    reasons = {r.offset: r.reason for r in quarantined(records).collect()}
+    assert sorted(reasons) == [*range(2, len(texts))] and set(reasons.values()) == {"not a JSON object"}

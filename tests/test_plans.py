@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from shoptide.operators import enrich, scan
 from shoptide.plans import capture, orders, totals
+from shoptide.sources import tables
 from tests.test_reference_sql import CASES
 
 
@@ -54,10 +56,20 @@ def test_totals_fold_orders_before_the_lookups(spark, base):
 
 
 @pytest.mark.parametrize(
-    "job, updates",
-    [(totals.totals_sink, totals.customer_totals), (totals.sink_upsert, totals.running_totals)],
+    "job",
+    [orders.enriched_as_of, totals.customer_totals_as_of, totals.running_totals, totals.totals_sink, totals.sink_upsert],
     ids=lambda j: j.__name__,
 )
-def test_the_sink_computes_its_updates_once(spark, base, job, updates):
-    scans = [plan(j(spark, base)).count("/order_log.parquet]") for j in (job, updates)]
-    assert scans[0] == scans[1] > 0
+def test_orders_are_parsed_once(spark, base, monkeypatch, job):
+    """Over the job's own plan and those of the tables it stages."""
+    plans = []
+
+    def seen(df, label, stage=tables.staged):
+        plans.append(plan(df))
+        return stage(df, label)
+
+    monkeypatch.setattr(scan, "staged", seen)
+    monkeypatch.setattr(enrich, "staged", seen)
+    plans.append(plan(job(spark, base)))
+    assert sum(len(re.findall(r"from_json\(.*total_amount", text)) > 0 for text in plans) == 1
+    assert sum(text.count("/order_log.parquet]") for text in plans) == 1

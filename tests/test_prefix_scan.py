@@ -82,7 +82,8 @@ def test_range_bucket_is_monotone(spark):
     assert {r.id: r.b for r in df.collect()}[20] == 2
 
 
-def test_as_of_lookup_matches_brute_force(spark):
+@pytest.mark.parametrize("most", [50_000, 7])
+def test_as_of_lookup_matches_brute_force(spark, most):
     import datetime as dt
 
     from shoptide.operators.enrich import as_of_lookup
@@ -113,7 +114,6 @@ def test_as_of_lookup_matches_brute_force(spark):
          for k, t, r, s, d, v in versions],
         "id string, time_us long, _rank int, seq long, deleted boolean, row struct<id:string,value:string>",
     )
-    bounds = quantile_bounds(fact_df.select(F.unix_micros("ts").alias("t")), "t", 8)
-    got = {r.fid: r.value for r in as_of_lookup(fact_df, "key", "ts", version_df, ["id", "value"], bounds).collect()}
+    got = {r.fid: r.value for r in as_of_lookup(fact_df, "key", "ts", version_df, ["id", "value"], most).collect()}
     want = {i: expected(k, m) for i, k, m in facts}
     assert got == {i: v for i, v in want.items() if v is not None}
