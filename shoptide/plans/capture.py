@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from shoptide.functions.records import CARD_MASK, extract_key_field as extract_k
 from shoptide.operators import cdc, dimension
 from shoptide.plans import inputs
 from shoptide.schemas import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA_NAME, PRODUCT_COLUMNS, PRODUCT_SCHEMA_NAME
-from shoptide.sources.tables import scan_customers as read_customers, scan_products as read_products
+from shoptide.sources.tables import scan_customers as read_customers, scan_products as read_products, staged
 
 log = logging.getLogger(__name__)
 
@@ -272,37 +273,44 @@ def cdc_normalize(spark: SparkSession, base: str) -> DataFrame:
     return cdc.normalize_values(inputs.product_events(spark, base))
 
 
-def cdc_skip_malformed(spark: SparkSession, base: str, observation: Observation | None = None) -> DataFrame:
-    """Well-formed customer change events; malformed ones are counted and skipped."""
-    return cdc.well_formed_events(
-        inputs.customer_events(spark, base), inputs.DB, inputs.CUSTOMERS, observation or Observation("skipped_customer_events")
+def _captured(what: str, job: Callable[[Observation], DataFrame]) -> DataFrame:
+    """The rows of a capture job, written once; the malformed events that it skipped on the way
+    are counted by the same run and reported in a warning."""
+    observation = Observation()
+    rows = staged(job(observation), f"captured-{what}")
+    cdc.report_skipped(observation, what)
+    return rows
+
+
+def cdc_skip_malformed(spark: SparkSession, base: str) -> DataFrame:
+    """Well-formed customer change events; a warning tells how many malformed ones were skipped."""
+    events = inputs.customer_events(spark, base)
+    return _captured(
+        inputs.CUSTOMERS, lambda seen: cdc.well_formed_events(events, inputs.DB, inputs.CUSTOMERS, seen)
     )
 
 
-def cdc_customers(spark: SparkSession, base: str, observation: Observation | None = None) -> DataFrame:
-    """Records of the customers topic: snapshot, changes and tombstones, cards masked."""
-    return cdc.capture_records(
-        inputs.customers(spark, base),
-        inputs.customer_events(spark, base),
-        inputs.DB,
+def cdc_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Records of the customers topic: snapshot, changes and tombstones, cards masked. A
+    warning tells how many malformed events were skipped."""
+    table, events = inputs.customers(spark, base), inputs.customer_events(spark, base)
+    return _captured(
         inputs.CUSTOMERS,
-        CUSTOMER_COLUMNS,
-        CUSTOMER_SCHEMA_NAME,
-        mask="card_number",
-        observation=observation,
+        lambda seen: cdc.capture_records(
+            table, events, inputs.DB, inputs.CUSTOMERS, CUSTOMER_COLUMNS, CUSTOMER_SCHEMA_NAME, "card_number", seen
+        ),
     )
 
 
-def cdc_products(spark: SparkSession, base: str, observation: Observation | None = None) -> DataFrame:
-    """Records of the products topic: snapshot, changes and tombstones."""
-    return cdc.capture_records(
-        inputs.products(spark, base),
-        inputs.product_events(spark, base),
-        inputs.DB,
+def cdc_products(spark: SparkSession, base: str) -> DataFrame:
+    """Records of the products topic: snapshot, changes and tombstones. A warning tells how
+    many malformed events were skipped."""
+    table, events = inputs.products(spark, base), inputs.product_events(spark, base)
+    return _captured(
         inputs.PRODUCTS,
-        PRODUCT_COLUMNS,
-        PRODUCT_SCHEMA_NAME,
-        observation=observation,
+        lambda seen: cdc.capture_records(
+            table, events, inputs.DB, inputs.PRODUCTS, PRODUCT_COLUMNS, PRODUCT_SCHEMA_NAME, observation=seen
+        ),
     )
 
 

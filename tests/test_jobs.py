@@ -102,3 +102,13 @@ def test_observed_counts_on_empty_tables(spark, out):
         "records": 0, "decoded": 0, "after_customer_join": 0, "enriched": 0, "customers_with_totals": 0
     }
     assert capture.skipped_event_counts(spark, empty) == {"customers": 0, "products": 0}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_capture_jobs_report_what_they_skip(spark, data_dir, caplog, folder):
+    base = os.path.join(data_dir, folder)
+    skipped = {r.table_name: r["count"] for r in capture.skipped_change_events(spark, base).groupBy("table_name").count().collect()}
+    for job, table in ((capture.cdc_customers, "customers"), (capture.cdc_products, "products"), (capture.cdc_skip_malformed, "customers")):
+        caplog.clear()
+        job(spark, base)
+        assert caplog.messages == [f"skipped {skipped[table]} malformed {table} change events"]
