@@ -2,9 +2,9 @@
 
 The model draws pieces of an existing byte-level vocabulary independently. A word can be cut
 into pieces in many ways, and its probability is the sum over all of them: a forward pass
-over the lattice of cuts. A word that the training texts hold is also a piece of its own, so
-the model knows more words the more texts it learns from. Piece probabilities are learned from
-the training texts, as is the plain word model that the score is reported beside.
+over the lattice of cuts. Piece probabilities are learned from the training texts: first from
+one cut of each word, then from how often each piece is expected over all cuts. A plain word
+model, learned from the same texts, is reported beside the score.
 
 Both models work word by word. Common words, of which there can be only so many, are known to
 every task. For the others, texts are handled in blocks that carry a table of their own words
@@ -39,24 +39,100 @@ COMMON = 5e-6
 END = b"\n"
 SMOOTHING = 0.1
 
+# How often piece probabilities are learned anew from all cuts.
+TURNS = 3
+# Bytes of the words that go through a lattice at once.
+_CELLS = 1 << 15
+
 
 def words_of(text: str | None) -> list[bytes]:
     """What ASCII white space separates, A-Z in lower case, and then the end."""
     return [*(text or "").encode().lower().split(), END]
 
 
-def lattice_log10(word: bytes, pieces: dict[bytes, float], longest: int) -> float:
-    """log10 of the summed probability of all ways to cut `word` into pieces."""
-    ahead = [0.0]
-    for end in range(1, len(word) + 1):
-        ways = [
-            ahead[start] + score
-            for start in range(max(0, end - longest), end)
-            if (score := pieces.get(word[start:end])) is not None
-        ]
-        top = max(ways)
-        ahead.append(top + math.log(sum(math.exp(way - top) for way in ways)) if len(ways) > 1 else top)
-    return ahead[-1] / math.log(10)
+class Lattice:
+    """All ways to cut words into pieces, for many words at once.
+
+    `pieces` has the natural logarithm of each piece's probability, and every single byte is a
+    piece. Words of like length go side by side through the forward recursion, in runs of
+    bounded size.
+    """
+
+    def __init__(self, pieces: dict[bytes, float]):
+        self.scores = np.array([*pieces.values(), -np.inf])  # the last is for what is no piece
+        self.tables = {}
+        names = [*pieces]
+        lengths = np.array([*map(len, names)])
+        for length in np.unique(lengths).tolist():
+            numbers = np.flatnonzero(lengths == length)
+            data = np.frombuffer(b"".join([names[i] for i in numbers]), dtype=np.uint8).reshape(-1, length)
+            key = np.zeros(len(numbers), dtype=np.uint64)
+            for column in data.T:
+                key = self._longer(key, column)
+            order = np.argsort(key)
+            self.tables[length] = key[order], numbers[order].astype(np.int32)
+
+    @staticmethod
+    def _longer(key: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The hash of strings that go on by one byte."""
+        key = (key + byte + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        return key ^ (key >> np.uint64(29))
+
+    def _runs(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, dict[int, np.ndarray], np.ndarray]]:
+        """Per run: the words' places and lengths, the piece of each length at each byte, and
+        the log of all ways to get to each byte."""
+        lengths = np.array([*map(len, words)], dtype=np.int64)
+        order = np.argsort(lengths, kind="stable")
+        start = 0
+        while start < len(order):
+            # Words up to a quarter longer than the first share a run.
+            fit = np.searchsorted(lengths[order], lengths[order[start]] * 1.25 + 1, side="right")
+            end = min(fit, start + max(1, _CELLS // int(lengths[order[fit - 1]] + 1)))
+            some = order[start:end]
+            wide = int(lengths[some[-1]])
+            # What fills a row up is a piece too, so that no way ends nowhere; it counts for nothing.
+            data = b"".join([words[i].ljust(wide, words[i][:1]) for i in some])
+            data = np.frombuffer(data, dtype=np.uint8).reshape(-1, wide)
+            pieces, key = {}, np.zeros(data.shape, dtype=np.uint64)
+            for length in range(1, min(wide, max(self.tables)) + 1):
+                key = self._longer(key[:, : wide - length + 1], data[:, length - 1 :])
+                if length in self.tables:
+                    keys, numbers = self.tables[length]
+                    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                    found = np.where(keys[at] == key, numbers[at], np.int32(len(self.scores) - 1))
+                    if (found < len(self.scores) - 1).any():
+                        pieces[length] = found
+            ahead = np.zeros((len(some), wide + 1))
+            for to in range(1, wide + 1):
+                ways = np.stack([ahead[:, to - n] + self.scores[f[:, to - n]] for n, f in pieces.items() if n <= to])
+                top = ways.max(axis=0)
+                ahead[:, to] = top + np.log(np.exp(ways - top).sum(axis=0))
+            yield some, lengths[some], pieces, ahead
+            start = end
+
+    def log10(self, words: list[bytes]) -> np.ndarray:
+        """log10 of each word's probability, summed over all ways to cut it."""
+        out = np.zeros(len(words))
+        for some, lengths, _, ahead in self._runs(words):
+            out[some] = ahead[np.arange(len(some)), lengths] / math.log(10)
+        return out
+
+    def expected(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the words, which occur `counts` times."""
+        total = np.zeros(len(self.scores))
+        for some, lengths, pieces, ahead in self._runs(words):
+            reached = np.zeros(ahead.shape)  # how often a cut lies at each byte
+            reached[np.arange(len(some)), lengths] = counts[some]
+            shares = {n: np.zeros(found.shape, dtype=np.float32) for n, found in pieces.items()}
+            for to in range(ahead.shape[1] - 1, 0, -1):
+                for n, found in pieces.items():
+                    if n <= to:
+                        way = ahead[:, to - n] + self.scores[found[:, to - n]] - ahead[:, to]
+                        shares[n][:, to - n] = part = reached[:, to] * np.exp(way)
+                        reached[:, to - n] += part
+            for n, found in pieces.items():
+                total += np.bincount(found.ravel(), weights=shares[n].ravel(), minlength=len(total))
+        return total[:-1]
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -98,28 +174,56 @@ def _rare_words(docs: DataFrame, common: Broadcast) -> DataFrame:
     return docs.select("block", "text").mapInArrow(rare, "block int, word binary").distinct()
 
 
+def _learned(counts: DataFrame, ranks: dict[bytes, int], smoothing: float) -> dict[bytes, float]:
+    """The natural logarithm of each piece's probability, by the summed `counts` (piece, count).
+
+    One count per piece reaches the driver.
+    """
+    total = dict(counts.groupBy("piece").agg(F.sum("count")).collect())
+    least = math.log(sum(total.values()) + smoothing * len(ranks))
+    return {piece: math.log(total.get(rank, 0) + smoothing) - least for piece, rank in ranks.items()}
+
+
 def piece_scores(words: DataFrame, ranks: dict[bytes, int], smoothing: float = SMOOTHING) -> dict[bytes, float]:
     """The natural logarithm of each vocabulary piece's probability.
 
-    `words` has `word` and `count`. Every word is cut by the vocabulary's own merges, behind
-    the space that starts it. One count per piece reaches the driver.
+    `words` has `word` and `count`. Every word is first cut by the vocabulary's own merges,
+    behind the space that starts it. The probabilities that this gives weigh all cuts of each
+    word, and the pieces expected over them give better ones, for several turns.
     """
-    shared = words.sparkSession.sparkContext.broadcast(tokenizer_definition(ranks))
+    context = words.sparkSession.sparkContext
+    definition = context.broadcast(tokenizer_definition(ranks))
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
-        total = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+    def told(total: np.ndarray) -> pa.RecordBatch:
+        some = np.flatnonzero(total)
+        return pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["piece", "count"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(definition.value)
+        total = np.zeros(max(ranks.values()) + 1)
         for batch in batches:
             for word, count in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 for token in encoder.model.tokenize(encoder.spell(spelled(word))):
                     total[token.id] += count
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["piece", "count"])
+        yield told(total)
 
-    found = words.select("word", "count").mapInArrow(counts, "piece long, count long")
-    total = dict(found.groupBy("piece").agg(F.sum("count")).collect())
-    least = math.log(sum(total.values()) + smoothing * len(ranks))
-    return {piece: math.log(total.get(rank, 0) + smoothing) - least for piece, rank in ranks.items()}
+    words, layout = words.select("word", "count"), "piece long, count double"
+    found = _learned(words.mapInArrow(merged, layout), ranks, smoothing)
+
+    def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = Lattice(scores.value)
+        total = np.zeros(len(ranks))
+        for batch in batches:
+            some = [spelled(word) for word in batch.column(0).to_pylist()]
+            total += lattice.expected(some, batch.column(1).to_numpy())
+        summed = np.zeros(max(ranks.values()) + 1)
+        summed[[ranks[piece] for piece in scores.value]] = total
+        yield told(summed)
+
+    for _ in range(TURNS):
+        scores = context.broadcast(found)
+        found = _learned(words.mapInArrow(expected, layout), ranks, smoothing)
+    return found
 
 
 def spelled(word: bytes) -> bytes:
@@ -127,24 +231,11 @@ def spelled(word: bytes) -> bytes:
     return word if word == END else b" " + word
 
 
-def whole_or_cut(count: np.ndarray, cut: np.ndarray, tokens: int, types: int) -> np.ndarray:
-    """log10 probability of words, taken whole as the training texts hold them or cut up.
-
-    `count` is how often they hold each word and `cut` its log10 probability over all cuts.
-    The share of cut words is that of new words among the `tokens`: each of the `types` was
-    new once. Without training texts, all words are cut.
-    """
-    new = max(types, 1)
-    whole = np.log(count, out=np.full(len(count), -np.inf), where=count > 0)
-    return (np.logaddexp(whole, cut * math.log(10) + math.log(new)) - math.log(tokens + new)) / math.log(10)
-
-
 def _values(words: pa.Table, tokens: int, types: int) -> np.ndarray:
     """Of each word: log10 under the word model and the subword model, whether it is known."""
     count = words["count"].to_numpy()
     least = math.log10(max(tokens + SMOOTHING * (types + 1), SMOOTHING))
-    score = whole_or_cut(count, words["score"].to_numpy(), tokens, types)
-    return np.stack([np.log10(count + SMOOTHING) - least, score, count > 0], axis=1)
+    return np.stack([np.log10(count + SMOOTHING) - least, words["score"].to_numpy(), count > 0], axis=1)
 
 
 def score_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -163,14 +254,12 @@ def score_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     words = written(_word_counts(docs), "words")
     known = words.where("count > 0")
     tokens, types = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    # Cut words are new ones, so each word teaches its pieces once, as when it was new.
-    shared = spark.sparkContext.broadcast(piece_scores(known.select("word", F.lit(1).alias("count")), ranks))
+    shared = spark.sparkContext.broadcast(piece_scores(known, ranks))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value
-        longest = max(map(len, pieces))
+        lattice = Lattice(shared.value)
         for batch in batches:
-            score = [lattice_log10(spelled(word), pieces, longest) for word in batch.column(0).to_pylist()]
+            score = lattice.log10([spelled(word) for word in batch.column(0).to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score, pa.float64())], names=["word", "count", "score"])
 
     scored = written(words.mapInArrow(scores, "word binary, count long, score double"), "word-scores")

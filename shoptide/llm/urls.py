@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shoptide.llm.tables import written
+
 
 def page_address(url: Column) -> Column:
     """A URL's host and path: lower-case host, no scheme, user, port, query or fragment.
@@ -61,7 +63,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url: str = "url", f
     rows = captures.groupBy(*columns).agg(F.count(F.lit(1)).alias("list_copies"))
     pages = rows.select(F.col(url).alias("list_url"), F.col(fetched).alias("list_time")).distinct()
     keyed = pages.withColumn("list_entry", F.explode(listed_keys(page_address(F.col("list_url")))))
-    history = validity_intervals(entries).select(F.col("entry").alias("list_entry"), "intervals")
+    # Written first: a join with a table can be split where a domain has very many pages.
+    history = written(validity_intervals(entries).select(F.col("entry").alias("list_entry"), "intervals"), "histories")
     active = F.exists(
         "intervals",
         lambda i: (i["listed_from"] <= F.col("list_time"))
