@@ -172,8 +172,8 @@ def mixed(docs: DataFrame) -> DataFrame:
     """
     size = word_count(F.col("text"))
     plan = mix_copies(docs.select("doc_id", "source", size.alias("size")))
-    plan = plan.groupBy("doc_id", "source", "size").agg(F.max("copies").alias("_copies"))
-    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("doc_id", "source")]
-    joined = docs.withColumn("_size", size).alias("d").join(plan.alias("p"), [*same, F.col("d._size") == F.col("p.size")])
-    taken = joined.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return taken.select(*[f"d.{c}" for c in docs.columns])
+    plan = plan.groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies")).where("copies > 0").alias("p")
+    # Rows travel as one column, whatever the names of theirs.
+    rows = docs.select("doc_id", "source", size.alias("size"), F.struct("*").alias("row")).alias("d")
+    taken = rows.join(plan, [F.col(f"d.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("doc_id", "source", "size")])
+    return taken.select("d.row", F.explode(F.sequence(F.lit(1), F.col("p.copies")))).select("row.*")

@@ -109,6 +109,40 @@ def test_near_duplicate_texts_equal_all_pairs(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(classes))
 
 
+def test_prefixes_shorten_until_they_find_the_wanted_share():
+    assert jaccard.fitting_prefix({8: 1999, 7: 1}, 4) == 8
+    assert jaccard.fitting_prefix({8: 1500, 7: 400, 5: 100}, 4) == 5
+    assert jaccard.fitting_prefix({8: 1500, 2: 500}, 4) == 4
+    assert jaccard.fitting_prefix({8: 10}, 4) == jaccard.fitting_prefix({}, 4) == 4
+
+
+def test_the_prefix_follows_how_alike_texts_are(spark):
+    rng = random.Random(5)
+
+    def prefix(changes):
+        texts = []
+        for _ in range(150):
+            words = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+            texts.append(" ".join(words))
+            for at in range(changes):
+                words[10 + 20 * at] = "new"
+            texts.append(" ".join(words))
+        docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+        rows = jaccard.weighted_texts(jaccard.written(jaccard.features(docs), "signatures"))
+        return jaccard.measured_prefix(docs, rows, jaccard.forest(rows), 0.8, 0.98)
+
+    assert prefix(1) == 8 > prefix(2)
+
+
+def test_rows_keep_columns_of_any_name(spark):
+    columns = "doc_id long, text string, source string, _copies int, copies int, row int, size int, count int, p int, d int"
+    docs = spark.createDataFrame([(i, f"a b {i // 2}", "s", 1, 2, 3, 4, 5, 6, 7) for i in range(8)], columns)
+    kept = jaccard.without_near_duplicates(docs)
+    assert sorted(map(tuple, kept.collect())) == [tuple(r) for r in docs.collect()[::2]]
+    taken = mixing.mixed(docs)
+    assert taken.columns == docs.columns and set(taken.collect()) == set(docs.collect())
+
+
 def test_near_duplicate_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     base = np.repeat(rng.normal(size=(40, 16)), 6, axis=0)
@@ -141,6 +175,24 @@ def test_top_k_equals_a_full_sort(spark):
     assert topk.top_k(df, df.where("false"), 4).count() == 0
 
 
+def test_few_pairs_are_scored_whole():
+    rng = np.random.default_rng(8)
+    data = rng.normal(size=(4000, 64))
+    data = np.floor(256 * data / np.linalg.norm(data, axis=1, keepdims=True))
+    data[:200] = np.repeat(data[:20], 10, axis=0) + rng.integers(-9, 9, (200, 64))
+    parts = np.stack([data[:200:10, a : a + 16] @ data[:, a : a + 16].T for a in range(0, 64, 16)])
+    own = np.arange(0, 200, 10)[:, None] == np.arange(4000)
+    row, at = topk.list_leaders(parts, own, 5)
+    assert len(row) <= 20 * 4 * 5 and not own[row, at].any()
+    leaders = topk.whole_scores(parts, row, at)
+    cutoff = np.array([np.sort(leaders[row == q])[-5] for q in range(20)])
+    row, at = topk.sufficient(parts, own, cutoff)
+    assert len(row) < 0.05 * own.size
+    for q in range(20):
+        best = np.argsort(-np.where(own[q], -np.inf, parts[:, q].sum(axis=0)), kind="stable")[:5]
+        assert set(best) <= set(at[row == q])
+
+
 def test_numbers_that_are_none_leave_a_vector_out(spark):
     df = spark.createDataFrame([([0.5, -0.001],), ([None],), ([float("inf")],), (None,)], "embedding array<float>")
     assert [r[0] for r in df.select(topk.quantized()).collect()] == [[128.0, -1.0], None, None, None]
