@@ -69,6 +69,29 @@ def _scores(queries: pa.Table, vectors: pa.Table) -> Iterator[tuple[np.ndarray,
             yield q, ids[some], own[:, None] == ids[some], np.stack(parts)
 
 
+def whole_scores(parts: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The scores of some pairs, added up from their entries in all lists."""
+    return parts[:, row, at].sum(axis=0)
+
+
+def list_leaders(parts: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs with the k best entries of a query in any of the lists."""
+    n = min(k, own.shape[1])
+    best = [np.argpartition(-np.where(own, -np.inf, entries), n - 1, axis=1)[:, :n] for entries in parts]
+    best = np.sort(np.concatenate(best, axis=1), axis=1)
+    fresh = np.append(np.ones((len(best), 1), dtype=bool), best[:, 1:] != best[:, :-1], axis=1)
+    row, at = np.nonzero(fresh & ~np.take_along_axis(own, best, axis=1))
+    return row, best[row, at]
+
+
+def sufficient(parts: np.ndarray, own: np.ndarray, cutoff: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs with an entry that holds an equal part of their query's cutoff, or more."""
+    enough = parts[0] >= (least := cutoff[:, None] / len(parts))
+    for entries in parts[1:]:
+        enough |= entries >= least
+    return np.nonzero(enough & ~own)
+
+
 def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> pa.Table:
     """The k best entries of each query; of equal scores, those with smaller ids."""
     order = np.lexsort((ids, -score, query))
@@ -92,21 +115,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def leaders(key: tuple, queries: pa.Table, vectors: pa.Table) -> pa.Table:
         found = []
         for q, ids, own, parts in _scores(queries, vectors):
-            total, n = np.where(own, -np.inf, parts.sum(axis=0)), min(k, len(ids))
-            best = np.concatenate([np.argpartition(-np.where(own, -np.inf, p), n - 1, axis=1)[:, :n] for p in parts], axis=1)
-            best = np.sort(best, axis=1)
-            fresh = np.append(np.ones((len(best), 1), dtype=bool), best[:, 1:] != best[:, :-1], axis=1)
-            row, at = np.nonzero(fresh & np.isfinite(np.take_along_axis(total, best, axis=1)))
-            found.append((q["query_id"].to_numpy()[row], ids[best[row, at]], total[row, best[row, at]]))
+            row, at = list_leaders(parts, own, k)
+            found.append((q["query_id"].to_numpy()[row], ids[at], whole_scores(parts, row, at)))
         return _best(*_joined(found), k)
 
     def resolved(key: tuple, queries: pa.Table, vectors: pa.Table) -> pa.Table:
         found = []
         for q, ids, own, parts in _scores(queries, vectors):
-            cutoff = q["cutoff"].fill_null(float("-inf")).to_numpy()[:, None]
-            row, at = np.nonzero((parts >= cutoff / len(parts)).any(axis=0) & ~own)
-            total = parts[:, row, at].sum(axis=0)
-            enough = total >= cutoff[row, 0]
+            cutoff = q["cutoff"].fill_null(float("-inf")).to_numpy()
+            row, at = sufficient(parts, own, cutoff)
+            total = whole_scores(parts, row, at)
+            enough = total >= cutoff[row]
             found.append((q["query_id"].to_numpy()[row[enough]], ids[at[enough]], total[enough]))
         return _best(*_joined(found), k)
 
