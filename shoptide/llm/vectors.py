@@ -8,6 +8,7 @@ Euclidean distance and a large cosine are the same thing.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -42,12 +43,17 @@ def table_plan(vectors: int, similarity: float = SIMILARITY, recall: float = REC
     return width, math.ceil(math.log(1 - recall) / math.log(1 - near**width))
 
 
+@functools.lru_cache(maxsize=4)
+def _projections(length: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random directions for vectors of a length, each with an offset and an odd factor."""
+    rng = np.random.default_rng([length, 5])
+    return rng.normal(size=(length, count)), rng.random(count), rng.integers(1 << 62, size=count, dtype=np.int64) * 2 + 1
+
+
 def bucket_keys(unit: np.ndarray, width: int, tables: int) -> np.ndarray:
     """The bucket of each unit vector in each table."""
-    rng = np.random.default_rng([unit.shape[1], 5])
-    directions = rng.normal(size=(unit.shape[1], tables * width))
-    steps = np.floor(unit @ directions / STEP + rng.random(tables * width)).astype(np.int64)
-    odd = rng.integers(1 << 62, size=tables * width, dtype=np.int64) * 2 + 1
+    directions, offsets, odd = _projections(unit.shape[1], tables * width)
+    steps = np.floor(unit @ directions / STEP + offsets).astype(np.int64)
     mixed = (steps * odd).reshape(len(unit), tables, width).sum(axis=2)
     return mixed ^ (mixed >> 29)
 
@@ -107,7 +113,7 @@ def near_duplicate_vectors(
         np.fill_diagonal(link, False)
         counted = link.copy()
         table = key % tables
-        if table:
+        if table and link.any():
             a, b = np.nonzero(link)
             found = bucket_keys(unit, width, tables)[:, :table]
             counted[a, b] = ~(found[a] == found[b]).any(axis=1)  # else an earlier table counts it
@@ -127,7 +133,9 @@ def _per_row(rows: DataFrame, classes: DataFrame, links: DataFrame, node) -> Dat
         .join(counts, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    smallest = known.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    # Both sides are tables, so that the rows of a very large component are split among tasks.
+    known = written(known, "components")
+    smallest = written(known.groupBy("component").agg(F.min("vec_id").alias("component_id")), "component-names")
     found = known.join(smallest, "component").select(
         "node", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"
     )
