@@ -23,9 +23,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     prototypes = language.language_prototypes(docs)
     # As a generated column, the prediction runs once and not again for the filter.
     found = F.array(language.predicted_language(F.col("text"), prototypes))
-    marked = docs.withColumn("_found", F.explode(found))
-    kept = marked.where(F.col("_found.lang") != language.UNKNOWN)
-    return kept.withColumn("lang", F.col("_found.lang")).select(*docs.columns)
+    marked = docs.select(F.struct("*").alias("row"), F.explode(found).alias("found"))
+    kept = marked.where(F.col("found.lang") != language.UNKNOWN)
+    return kept.select(*[F.col("found.lang" if c == "lang" else f"row.{c}") for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
