@@ -57,3 +57,22 @@ def set_schema_metadata(df: DataFrame, columns: list[str], name: str, version: i
 def compact_json(*cols: str) -> Column:
     """The named columns as a compact JSON object in the given field order; nulls left out."""
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
+
+
+# What a dead letter says in place of a payload that doesn't exist.
+NOT_AVAILABLE = "NOT-AVAILABLE"
+
+
+def dead_letter(source: str, message: Column, key: Column, payload: Column, clock: Column | None = None) -> list[Column]:
+    """The columns of a dead-letter record, the same for every service that writes them.
+
+    `source` names the service, `key` and `payload` are those of the record that failed, and
+    `clock` is the run's time (default: the query's current timestamp).
+    """
+    return [
+        F.lit(source).alias("source"),
+        F.unix_millis(clock if clock is not None else F.current_timestamp()).alias("error_timestamp"),
+        message.alias("error_message"),
+        key.alias("originalKey"),
+        F.coalesce(payload, F.lit(NOT_AVAILABLE)).alias("original_payload"),
+    ]

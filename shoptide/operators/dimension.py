@@ -7,7 +7,7 @@ key, and a later create brings it back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.scan import Running, prefix_scan
@@ -85,6 +85,37 @@ def history(table: DataFrame, usable: DataFrame, columns: list[str], bounds: lis
     )
 
 
+def gaps(table: DataFrame, usable: DataFrame, columns: list[str], bounds: list[int]) -> DataFrame:
+    """Change events that don't follow from what came before them: seq, id, missing, after_seq.
+
+    Each usable event is compared with its key's event before it, or with the row of `table`
+    where there is none. `missing` names the change that must lie between the two: a delete
+    before a create of a live key, a create before a change of a key that isn't live, or an
+    update where the row before the change isn't the one that was left. `usable` must hold each
+    seq once; `bounds` cut the seq range.
+    """
+
+    def fields(row: str) -> Column:
+        return F.struct(*[F.col(row).getField(c).alias(c) for c in columns])
+
+    left = F.when(~F.col("deleted"), fields("after"))
+    changes = usable.select("id", "seq", "op", F.when(F.col("before").isNotNull(), fields("before")).alias("was"), left.alias("left"))
+    rows = table.where("id is not null").select(
+        "id", F.lit(0).cast("long").alias("seq"), F.lit("r").alias("op"),
+        F.lit(None).cast(changes.schema["was"].dataType).alias("was"), F.struct(*columns).alias("left"),
+    )
+    steps = rows.unionByName(changes).withColumn("step", F.struct("seq", "left"))
+    steps = prefix_scan(steps, ["id"], ["seq"], [Running("last", "last", F.col("step"))], bounds, inclusive=False)
+    live = F.col("last.left").isNotNull()
+    missing = (
+        F.when(F.col("op") == "c", F.when(live, F.lit("delete")))
+        .when(~live, F.lit("create"))
+        .when((F.col("was.id") == F.col("id")) & ~F.col("was").eqNullSafe(F.col("last.left")), F.lit("update"))
+    )
+    found = steps.where("op <> 'r'").select("seq", "id", missing.alias("missing"), F.col("last.seq").alias("after_seq"))
+    return found.where("missing is not null")
+
+
 def deletions(usable: DataFrame, columns: list[str]) -> DataFrame:
     """Keys whose latest usable event is a delete: id, the deleted row's other columns,
     and the delete's seq and commit time. A grouped max folds map-side."""

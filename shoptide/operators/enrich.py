@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.buckets import quantile_bounds, range_bucket
+from shoptide.functions.records import dead_letter
 from shoptide.sources.tables import staged
 
+DEAD_LETTER_SOURCE = "orders-enrichment"
 REQUIRED_MESSAGE = "Enriched order is missing a required field"
 
 
@@ -92,13 +94,68 @@ def enriched_of(matched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return matched.filter(_complete()).select(*keep, *_enriched_projection())
 
 
-def incomplete_of(matched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Matched orders that cannot form an enriched record (a required field is null)."""
-    return matched.filter(~_complete()).select(
-        *keep, "id", "customer_id", "product_id", F.lit(REQUIRED_MESSAGE).alias("error_message")
+def with_failed_records(matched: DataFrame) -> DataFrame:
+    """Matched orders that carry their record's text (`value`) only where a dead letter needs it."""
+    return matched.withColumn("value", F.when(~_complete(), F.col("value")))
+
+
+def incomplete_of(matched: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Dead letters of matched orders that cannot form an enriched record (a required field is
+    null). `matched` carries the `key` and `value` of each order's record."""
+    letter = dead_letter(DEAD_LETTER_SOURCE, F.lit(REQUIRED_MESSAGE), F.col("key"), F.col("value"), clock)
+    return matched.filter(~_complete()).select(*letter)
+
+
+def failed_records(
+    parsed: DataFrame, reason: Column, customers: DataFrame, products: DataFrame, clock: Column | None = None
+) -> DataFrame:
+    """Dead letters of all topic records that enrichment can't process.
+
+    `parsed` holds whole records with `order` and `decodes`; `reason` says why one doesn't
+    decode. A record that decodes is here if it matches a customer and a product and one of
+    them lacks a required field. Each record is parsed once.
+    """
+    decoded = F.when(F.col("decodes"), F.col("order"))
+    records = parsed.select(
+        "key", "value", "decodes", reason.alias("reason"), decoded["customer_id"].alias("customer_id"),
+        decoded["product_id"].alias("product_id"),
+    )
+    customer, product = _customer_side(customers), _product_side(products)
+    looked_up = records.join(customer, F.col("customer_id") == F.col("_cid"), "left").join(
+        product, F.col("product_id") == F.col("_pid"), "left"
+    )
+    matches = F.col("_cid").isNotNull() & F.col("_pid").isNotNull()
+    message = F.coalesce("reason", F.lit(REQUIRED_MESSAGE))
+    return looked_up.filter(~F.col("decodes") | (matches & ~_complete())).select(
+        *dead_letter(DEAD_LETTER_SOURCE, message, F.col("key"), F.col("value"), clock)
     )
 
 
+def known_ids(table: DataFrame, usable: DataFrame) -> DataFrame:
+    """Every id that a table or its change log ever held, once."""
+    return table.select("id").where("id is not null").union(usable.select("id")).distinct()
+
+
+def _plain_id(given: Column) -> Column:
+    return F.lower(F.trim(given))
+
+
+def recovered(orders: DataFrame, known: DataFrame, customers: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched records of orders whose customer id is mistyped, with the id they gave.
+
+    An id is mistyped when it is none of `known` but equals one after removing the spaces at
+    both ends and lower-casing. If it equals several, nobody can tell whose order it is, and
+    the order stays out; so do orders of customers that no longer exist.
+    """
+    alike = known.groupBy(_plain_id(F.col("id")).alias("_plain")).agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
+    sides = _customer_side(customers).join(alike.where("n = 1"), F.col("_cid") == F.col("id")).drop("id", "n")
+    unknown = orders.withColumnRenamed("customer_id", "given_customer_id")
+    unknown = unknown.join(known.select(F.col("id").alias("_known")), F.col("given_customer_id") == F.col("_known"), "left_anti")
+    matched = unknown.join(sides, _plain_id(F.col("given_customer_id")) == F.col("_plain"))
+    matched = attach_products(matched.withColumn("customer_id", F.col("_cid")), products)
+    return matched.filter(_complete()).select(*keep, *_enriched_projection(), "given_customer_id")
+
+
 class IncompleteRecordError(ValueError):
     """Matched orders whose customer or product lacks a field the enriched record requires."""
 

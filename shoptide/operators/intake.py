@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.money import floor_to_cents
-from shoptide.functions.records import compact_json
+from shoptide.functions.records import compact_json, dead_letter
 from shoptide.schemas import ORDER_COLUMNS
 
 DEAD_LETTER_SOURCE = "orders-producer"
 QUANTITY_MESSAGE = "Product quantity of an order cannot be equal or lower than 0"
-NOT_AVAILABLE = "NOT-AVAILABLE"
 
 ORDER = "order"
 QUANTITY_REJECT = "quantity"
@@ -77,16 +76,11 @@ def dead_letters_of(classified: DataFrame, clock: Column | None = None) -> DataF
     request that cannot be built has no order, so its key is null and its payload says so.
     `clock` is the run's time (default: the query's current timestamp).
     """
-    now = F.unix_millis(clock if clock is not None else F.current_timestamp())
     rejected = classified.filter(F.col("outcome") != ORDER)
     quantity = F.col("outcome") == QUANTITY_REJECT
-    return rejected.select(
-        F.lit(DEAD_LETTER_SOURCE).alias("source"),
-        now.alias("error_timestamp"),
-        F.when(quantity, F.lit(QUANTITY_MESSAGE)).otherwise(F.col("failure")).alias("error_message"),
-        F.when(quantity, F.col("id")).alias("originalKey"),
-        F.when(quantity, compact_json(*ORDER_COLUMNS)).otherwise(F.lit(NOT_AVAILABLE)).alias("original_payload"),
-    )
+    message = F.when(quantity, F.lit(QUANTITY_MESSAGE)).otherwise(F.col("failure"))
+    payload = F.when(quantity, compact_json(*ORDER_COLUMNS))
+    return rejected.select(*dead_letter(DEAD_LETTER_SOURCE, message, F.when(quantity, F.col("id")), payload, clock))
 
 
 def reject_kind() -> Column:

@@ -292,14 +292,15 @@ def run_enrichment(
     job fails before writing), and the undecodable records, each written once per `run_id`."""
     records = inputs.order_records(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        matched = enrich.lookup(
-            decode_orders(records, ("timestamp",)), inputs.current_customers(spark, base), inputs.current_products(spark, base)
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        orders = decode_orders(records, ("timestamp", "key", "value"))
+        matched = enrich.lookup(orders, inputs.current_customers(spark, base), inputs.current_products(spark, base))
+        matched = enrich.with_failed_records(matched).persist(StorageLevel.MEMORY_AND_DISK)
         if fail_on_incomplete:
             enrich.require_complete(matched)
         keep = ("partition", "offset", "timestamp")
         write_batch(enrich.enriched_of(matched, keep).withColumn("key", F.col("id")), enriched_out, run_id)
-        write_batch(enrich.incomplete_of(matched, ("partition", "offset")), dead_letters_out, run_id)
+        letters = enrich.incomplete_of(matched).withColumn("key", F.lit(None).cast("string"))
+        write_batch(letters, dead_letters_out, run_id)
         write_batch(quarantined(records), quarantine_out, run_id)
         matched.unpersist()
         return {
