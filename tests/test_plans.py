@@ -3,6 +3,7 @@ shuffle for the per-customer fold."""
 
 import contextlib
 import io
+import itertools
 import os
 import re
 
@@ -73,3 +74,29 @@ def test_orders_are_parsed_once(spark, base, monkeypatch, job):
     plans.append(plan(job(spark, base)))
     assert sum(len(re.findall(r"from_json\(.*total_amount", text)) > 0 for text in plans) == 1
     assert sum(text.count("/order_log.parquet]") for text in plans) == 1
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Only tables of a few kilobytes are broadcast, so that small test tables count as large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        totals.customer_totals,
+    ],
+    ids=lambda j: j.__name__,
+)
+def test_orders_are_not_broadcast(spark, base, small_broadcasts, job):
+    df = job(spark, base)
+    df.collect()  # joins are planned again while the job runs
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    nodes = [(re.search(r"\w", line).start(), line) for line in final.splitlines() if re.search(r"\w", line)]
+    for at, (depth, node) in enumerate(nodes):
+        if "BroadcastExchange" in node:
+            below = itertools.takewhile(lambda n: n[0] > depth, nodes[at + 1 :])
+            assert not any("from_json" in n[1] for n in below)
