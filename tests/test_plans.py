@@ -88,6 +88,7 @@ def small_broadcasts(spark):
     "job",
     [
         totals.customer_totals,
+        orders.enriched_as_of,
     ],
     ids=lambda j: j.__name__,
 )
