@@ -89,6 +89,7 @@ def small_broadcasts(spark):
     [
         totals.customer_totals,
         orders.enriched_as_of,
+        totals.customer_churn,
     ],
     ids=lambda j: j.__name__,
 )
