@@ -90,6 +90,7 @@ def small_broadcasts(spark):
         totals.customer_totals,
         orders.enriched_as_of,
         totals.customer_churn,
+        orders.enriched_orders,
     ],
     ids=lambda j: j.__name__,
 )
