@@ -2,7 +2,7 @@
 
 Texts are compared as sets of word 5-grams. A text's MinHash values are dealt to several
 prefix tries, each held as a sorted table, so that texts with a common prefix follow each
-other. Neighbours in the tries are compared exactly to see which prefixes similar texts share.
+other. The signatures of all neighbours in the tries show which prefixes similar texts share.
 The prefix is shortened from its full length until it finds the wanted share of those pairs.
 All texts that share such a prefix in any trie are candidates; those whose signatures agree
 are then compared exactly, n-gram by n-gram.
@@ -28,8 +28,6 @@ SIMILARITY = 0.8
 RECALL = 0.999
 TRIES = 16
 DEPTH = 8
-# Pairs of neighbours that are compared exactly to choose the prefix.
-CHECKED = 2_000
 # Signatures of a pair at the threshold agree in so much less than expected only once in
 # some hundred thousand pairs: more than four standard deviations.
 SLACK = 0.16
@@ -49,7 +47,7 @@ def shortest_prefix(similarity: float = SIMILARITY, recall: float = RECALL) -> i
 
 
 def fitting_prefix(matched: dict[int, int], shortest: int, recall: float = RECALL) -> int:
-    """The longest prefix that finds the share `recall` of the checked pairs.
+    """The longest prefix that finds the share `recall` of the similar pairs.
 
     `matched` counts similar pairs by the longest prefix they share in any trie. One missed
     pair is added to them, so that few pairs can't justify a long prefix.
@@ -139,11 +137,14 @@ def _neighbours(depth: int):
     """Finds rows of the sorted tries that share `depth` values with the row before them."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
-            if batch.num_rows < 2:
+            if not batch.num_rows:
                 continue
-            trie, node = np.asarray(batch.column(0)), np.asarray(batch.column(2))
-            label = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint32).reshape(-1, DEPTH)
+            rows = pa.concat_batches([last, batch]) if last else batch
+            last = batch.slice(batch.num_rows - 1)
+            trie, node = np.asarray(rows.column(0)), np.asarray(rows.column(2))
+            label = np.frombuffer(b"".join(rows.column(1).to_pylist()), dtype=np.uint32).reshape(-1, DEPTH)
             same = (label[1:, :depth] == label[:-1, :depth]).all(axis=1) & (trie[1:] == trie[:-1])
             a, b = node[:-1][same], node[1:][same]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
@@ -151,20 +152,16 @@ def _neighbours(depth: int):
     return pairs
 
 
-def _shared_prefixes(similarity: float):
-    """For each pair of texts that reach `similarity`, the longest prefix shared in any trie."""
+def _shared_prefixes(threshold: float):
+    """For each pair whose signatures agree in the share `threshold`, the longest prefix shared in any trie."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles()
         for batch in batches:
-            depths = []
-            for text, other in zip(batch.column(0), batch.column(1), strict=True):
-                one, two = shingles(text.as_py()), shingles(other.as_py())
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                if both >= similarity * (len(one) + len(two) - both) - 1e-6:
-                    same = (signature(one) == signature(two)).reshape(TRIES, DEPTH)
-                    depths.append(int(np.cumprod(same, axis=1).sum(axis=1).max()))
-            yield pa.RecordBatch.from_arrays([pa.array(depths, pa.int32())], names=["depth"])
+            one, two = (np.frombuffer(b"".join(side.to_pylist()), dtype=np.uint32).reshape(-1, TRIES, DEPTH) for side in batch.columns)
+            same = one == two
+            same = same[same.mean(axis=(1, 2)) >= threshold]
+            depths = np.cumprod(same, axis=2).sum(axis=2).max(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(depths.astype(np.int32))], names=["depth"])
 
     return measure
 
@@ -179,19 +176,14 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def measured_prefix(docs: DataFrame, texts: DataFrame, tries: DataFrame, similarity: float, recall: float) -> int:
     """The prefix length at which `tries` find the share `recall` of similar texts.
 
-    Measured on up to `CHECKED` pairs of neighbours, picked by hash among all that share the
-    shortest prefix worth considering.
+    Measured on all pairs of neighbours that share the shortest prefix worth considering and
+    whose signatures agree as those of similar texts do.
     """
     shortest = shortest_prefix(similarity, recall)
     pairs = tries.mapInArrow(_neighbours(shortest), "a long, b long").distinct()
-    pairs = written(pairs.orderBy(F.xxhash64("a", "b"), "a", "b").limit(CHECKED), "checked-pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = written(texts.join(nodes, "node").select("node", "weight", "first"), "checked-nodes")
-    found = written(_texts_of(docs, wanted).dropDuplicates(["node"]), "checked-texts")
-    both = pairs.join(found.select(F.col("node").alias("a"), F.col("data").alias("one")), "a")
-    both = both.join(found.select(F.col("node").alias("b"), F.col("data").alias("two")), "b")
-    # Texts can be very long, so a task gets few pairs.
-    depths = both.select("one", "two").repartition(CHECKED // 50).mapInArrow(_shared_prefixes(similarity), "depth int")
+    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("signature").alias("one")), "a")
+    both = both.join(texts.select(F.col("node").alias("b"), F.col("signature").alias("two")), "b")
+    depths = both.select("one", "two").mapInArrow(_shared_prefixes(similarity - SLACK), "depth int")
     return fitting_prefix({r["depth"]: r["count"] for r in depths.groupBy("depth").count().collect()}, shortest, recall)
 
 

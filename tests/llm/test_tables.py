@@ -4,6 +4,7 @@ import datetime
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +135,13 @@ def test_the_prefix_follows_how_alike_texts_are(spark):
     assert prefix(1) == 8 > prefix(2)
 
 
+def test_neighbours_in_different_batches_are_pairs_too():
+    label = np.arange(jaccard.DEPTH, dtype=np.uint32).tobytes()
+    batches = [pa.record_batch({"trie": [0] * len(nodes), "label": [label] * len(nodes), "node": nodes}) for nodes in ([1, 2], [3], [5, 4])]
+    found = [pair for batch in jaccard._neighbours(4)(iter(batches)) for pair in zip(*batch.to_pydict().values())]
+    assert found == [(1, 2), (2, 3), (3, 5), (4, 5)]
+
+
 def test_rows_keep_columns_of_any_name(spark):
     columns = "doc_id long, text string, source string, _copies int, copies int, row int, size int, count int, p int, d int"
     docs = spark.createDataFrame([(i, f"a b {i // 2}", "s", 1, 2, 3, 4, 5, 6, 7) for i in range(8)], columns)
