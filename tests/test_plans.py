@@ -10,7 +10,7 @@ import re
 import pytest
 
 from shoptide.operators import enrich, scan
-from shoptide.plans import capture, orders, totals
+from shoptide.plans import capture, orders, repair, totals
 from shoptide.sources import tables
 from tests.test_reference_sql import CASES
 
@@ -91,6 +91,7 @@ def small_broadcasts(spark):
         orders.enriched_as_of,
         totals.customer_churn,
         orders.enriched_orders,
+        repair.backfill_missed_orders,
     ],
     ids=lambda j: j.__name__,
 )
