@@ -92,6 +92,7 @@ def small_broadcasts(spark):
         totals.customer_churn,
         orders.enriched_orders,
         repair.backfill_missed_orders,
+        totals.customer_totals_as_of,
     ],
     ids=lambda j: j.__name__,
 )
