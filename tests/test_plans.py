@@ -93,6 +93,7 @@ def small_broadcasts(spark):
         orders.enriched_orders,
         repair.backfill_missed_orders,
         totals.customer_totals_as_of,
+        totals.hoist_key,
     ],
     ids=lambda j: j.__name__,
 )
