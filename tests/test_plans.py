@@ -94,6 +94,7 @@ def small_broadcasts(spark):
         repair.backfill_missed_orders,
         totals.customer_totals_as_of,
         totals.hoist_key,
+        orders.join_customers,
     ],
     ids=lambda j: j.__name__,
 )
