@@ -95,6 +95,7 @@ def small_broadcasts(spark):
         totals.customer_totals_as_of,
         totals.hoist_key,
         orders.join_customers,
+        orders.orders_below_limit,
     ],
     ids=lambda j: j.__name__,
 )
