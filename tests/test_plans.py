@@ -96,6 +96,7 @@ def small_broadcasts(spark):
         totals.hoist_key,
         orders.join_customers,
         orders.orders_below_limit,
+        orders.product_cost_at_order,
     ],
     ids=lambda j: j.__name__,
 )
