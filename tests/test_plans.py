@@ -97,6 +97,7 @@ def small_broadcasts(spark):
         orders.join_customers,
         orders.orders_below_limit,
         orders.product_cost_at_order,
+        totals.revenue_by_level,
     ],
     ids=lambda j: j.__name__,
 )
