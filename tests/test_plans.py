@@ -98,6 +98,7 @@ def small_broadcasts(spark):
         orders.orders_below_limit,
         orders.product_cost_at_order,
         totals.revenue_by_level,
+        totals.revenue_by_product,
     ],
     ids=lambda j: j.__name__,
 )
