@@ -99,6 +99,7 @@ def small_broadcasts(spark):
         orders.product_cost_at_order,
         totals.revenue_by_level,
         totals.revenue_by_product,
+        totals.top_customers,
     ],
     ids=lambda j: j.__name__,
 )
