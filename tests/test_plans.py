@@ -100,6 +100,7 @@ def small_broadcasts(spark):
         totals.revenue_by_level,
         totals.revenue_by_product,
         totals.top_customers,
+        orders.enriched_price_drift,
     ],
     ids=lambda j: j.__name__,
 )
