@@ -1,9 +1,8 @@
 """Align the tokens of two tokenizers, and count which of their tokens stand for each other.
 
-A text is tokenised whole by both. Where tokens of both end at the same byte and the next ones
-both start with a space, the text is cut: such places are frequent, so what lies between two of
-them is a short window of token ids, and the same windows come again and again. Each is aligned
-once and remembered by its ids.
+Tokens of neither tokenizer go on over a space that follows something else, so both can take a
+text word by word, and tokens of both end where a word does. The same words come again and again:
+each is tokenised and aligned once and remembered.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ import hashlib
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,7 +33,7 @@ PIECE_FILE = "piece_bpe_32k.model"
 # Id pairs whose counts every task knows: the most frequent ones.
 COMMON = 1 << 19
 
-# Characters split at once; words and windows remembered.
+# Characters split at once; words and parts of words remembered.
 _CHARS = 1 << 20
 _KNOWN = 400_000
 # Neither vocabulary has tokens that go on over a space after something else.
@@ -64,8 +63,8 @@ class Aligner:
         tokenizer = Tokenizer.from_str(files.bytes_json)
         self.bytes, self.pieces = tokenizer.model, SentencePieceProcessor(model_proto=files.piece_model)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.spelling = dict(enumerate(byte_characters()))
-        byte_of = {char: byte for byte, char in self.spelling.items()}
+        self.spelling = "".join(byte_characters())
+        byte_of = {char: byte for byte, char in enumerate(self.spelling)}
         vocabulary = tokenizer.get_vocab(with_added_tokens=False)
         self.a = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
@@ -75,29 +74,57 @@ class Aligner:
             piece = self.pieces.id_to_piece(number)
             self.b.append(bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(number) else piece.replace("▁", " ").encode())
         self.sizes = [[*map(len, table)] for table in (self.a, self.b)]
-        self.lengths = [np.array(sizes, dtype=np.int64) for sizes in self.sizes]
-        self.spaced = [np.array([token.startswith(b" ") for token in table]) for table in (self.a, self.b)]
+        self.names = [*map(str, range(max(len(self.a), len(self.b))))]
         self.parts: dict[str, list[int]] = {}
-        self.words: dict[str, tuple[bytes, bytes] | None] = {}
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        self.words: dict[str, tuple[int, int, str, bytes] | None] = {}
 
     def _part(self, part: str) -> list[int]:
-        if part not in self.parts:
-            spelled = part.encode().decode("latin-1").translate(self.spelling)
-            self.parts[part] = [token.id for token in self.bytes.tokenize(spelled)]
-        return self.parts[part]
+        spelled = part.encode().decode("latin-1").translate(self.spelling)
+        self.parts[part] = ids = [token.id for token in self.bytes.tokenize(spelled)]
+        return ids
 
     def _learn(self, words: list[str]) -> None:
-        """Ids of words, each behind a space; None where a tokenizer changes the bytes."""
+        """Align words, each behind a space: how many tokens of A and of B, groups, links. None
+        where a tokenizer changes the bytes."""
+        known, bytes_a, bytes_b = self.parts, self.a, self.b
         for word, b in zip(words, self.pieces.encode(words, num_threads=1), strict=True):
             b = b or [self.pieces.piece_to_id("▁")]  # an empty text gets no space before it
-            a = [i for part in self.split(" " + word) for i in self._part(part)]
+            a = []
+            for part in self.split(" " + word):
+                a += known.get(part) or self._part(part)
             data = b" " + word.encode()
-            same = b"".join([self.a[i] for i in a]) == data == b"".join([self.b[i] for i in b])
-            self.words[word] = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
-
-    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Both tokenizers' ids of a whole text; None where one of them changes its bytes."""
+            if b"".join([bytes_a[i] for i in a]) == data == b"".join([bytes_b[i] for i in b]):
+                groups, links = self.align(a, b)
+                self.words[word] = len(a), len(b), groups, links.tobytes()
+            else:
+                self.words[word] = None
+
+    def align(self, a: Sequence[int], b: Sequence[int]) -> tuple[str, array]:
+        """The groups of tokens with the same bytes as text (`a1,a2|b1;a3|b2,b3`) and all their
+        links as numbers."""
+        (sizes_a, sizes_b), names, width = self.sizes, self.names, len(self.b)
+        rest_a, rest_b = iter(a), iter(b)
+        groups, links, ahead = [], [], 0  # ahead: bytes by which A's token ends later
+        for x in rest_a:
+            y = next(rest_b)
+            links.append(x * width + y)
+            side_a, side_b, ahead = names[x], names[y], sizes_a[x] - sizes_b[y]
+            while ahead:
+                if ahead < 0:
+                    x = next(rest_a)
+                    side_a += "," + names[x]
+                    ahead += sizes_a[x]
+                else:
+                    y = next(rest_b)
+                    side_b += "," + names[y]
+                    ahead -= sizes_b[y]
+                links.append(x * width + y)
+            groups.append(side_a + "|" + side_b)
+        return ";".join(groups), array("q", links)
+
+    def aligned(self, text: str) -> tuple[int, int, str, np.ndarray] | None:
+        """How many tokens of A and of B a whole text has, its groups and its links (see `align`);
+        None where a tokenizer changes its bytes."""
         found, start = [], 0
         while start <= len(text):
             cut = _WORD.search(text, start + _CHARS)
@@ -111,53 +138,19 @@ class Aligner:
             some = [self.words[word] for word in words]
             if None in some:
                 return None
-            found += [b"".join([tokens[side] for tokens in some]) for side in range(2)]
-        a, b = (np.frombuffer(b"".join(found[side::2]), dtype=np.int32) for side in range(2))
-        return a, b
+            a, b, groups, links = zip(*some, strict=True)
+            found.append((sum(a), sum(b), ";".join(groups), b"".join(links)))
+        a, b, groups, links = zip(*found, strict=True)
+        return sum(a), sum(b), ";".join(groups), np.frombuffer(b"".join(links), dtype=np.int64)
 
-    def _aligned(self, ids_a: bytes, ids_b: bytes) -> tuple[str, bytes]:
-        """The groups of a window as text, and its links as numbers."""
-        a, b, width = array("i", ids_a), array("i", ids_b), len(self.b)
-        if len(a) == 1 or len(b) == 1:
-            links = [x * width + y for x in a for y in b]
-            return f"{','.join(map(str, a))}|{','.join(map(str, b))}", array("q", links).tobytes()
-        sizes_a, sizes_b = self.sizes
-        groups, links = [], [a[0] * width + b[0]]
-        i = j = first_a = first_b = 0
-        ahead = sizes_a[a[0]] - sizes_b[b[0]]  # bytes by which A's token ends later
-        while True:
-            if not ahead:
-                i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                if i == len(a):
-                    return ";".join(groups), array("q", links).tobytes()
-                first_a, first_b = i, j
-                ahead = sizes_a[a[i]] - sizes_b[b[j]]
-            elif ahead < 0:
-                i += 1
-                ahead += sizes_a[a[i]]
-            else:
-                j += 1
-                ahead -= sizes_b[b[j]]
-            links.append(a[i] * width + b[j])
-
-    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray]:
-        """The groups of a text as text (`a1,a2|b1;a3|b2,b3`) and all its links as numbers."""
-        ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(self.lengths, (a, b), strict=True)]
-        _, at_a, at_b = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        free = np.append(self.spaced[0][a[at_a[:-1] + 1]] & self.spaced[1][b[at_b[:-1] + 1]], True)
-        cuts_a, cuts_b = ([0, *((at[free] + 1) * 4).tolist()] for at in (at_a, at_b))
-        data_a, data_b = a.tobytes(), b.tobytes()
-        if len(self.windows) > _KNOWN:
-            self.windows.clear()
-        ids = [
-            (data_a[i:k], data_b[j:m])
-            for i, k, j, m in zip(cuts_a[:-1], cuts_a[1:], cuts_b[:-1], cuts_b[1:], strict=True)
-        ]
-        for window in set(ids).difference(self.windows):
-            self.windows[window] = self._aligned(*window)
-        found = [self.windows[window] for window in ids]
-        return ";".join([groups for groups, _ in found]), np.frombuffer(b"".join([links for _, links in found]), dtype=np.int64)
+    def tokens(self, text: str) -> tuple[array, array] | None:
+        """Both tokenizers' ids of a whole text; None where one of them changes its bytes."""
+        found = self.aligned(text)
+        if found is None:
+            return None
+        groups = [group.split("|") for group in found[2].split(";")]
+        a, b = (array("i", map(int, ",".join(side).split(","))) for side in zip(*groups, strict=True))
+        return a, b
 
 
 def aligned_texts(docs: DataFrame, files: Files) -> DataFrame:
@@ -175,14 +168,14 @@ def aligned_texts(docs: DataFrame, files: Files) -> DataFrame:
             counts, digests, pairs, times = [], [], [], []
             for text in batch.column(1):
                 text = text.as_py()
-                tokens = aligner.tokens(text) if text else None
-                if tokens is None:
+                found = aligner.aligned(text) if text else None
+                if found is None:
                     counts.append((0, 0, 0, 0))
                     digests.append("")
                     pair, count = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
                 else:
-                    groups, links = aligner.align(*tokens)
-                    counts.append((len(tokens[0]), len(tokens[1]), groups.count(";") + 1, len(links)))
+                    n_a, n_b, groups, links = found
+                    counts.append((n_a, n_b, groups.count(";") + 1, len(links)))
                     digests.append(hashlib.sha256(groups.encode()).hexdigest())
                     pair, count = np.unique(links, return_counts=True)
                 pairs.append(pair)

@@ -107,3 +107,11 @@ def test_odd_texts_are_tokenised_like_whole_ones():
             assert [t.tolist() for t in tokens] == [ids_a, ids_b], repr(text)
             found, numbers = aligner.align(*tokens)
             assert found == ";".join(groups) and sorted(numbers.tolist()) == sorted(a * 32000 + b for a, b in links)
+
+
+def test_each_word_is_aligned_once(monkeypatch):
+    aligner = alignment.Aligner(alignment.Files.read(*PATHS))
+    seen, align = [], aligner.align
+    monkeypatch.setattr(aligner, "align", lambda a, b: seen.append(1) or align(a, b))
+    counts = [aligner.aligned(text)[:2] for text in ("the cat and the dog", "the dog and the cat and the dog")]
+    assert counts == [(5, 5), (8, 8)] and len(seen) == 4
