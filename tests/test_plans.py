@@ -76,6 +76,20 @@ def test_orders_are_parsed_once(spark, base, monkeypatch, job):
     assert sum(text.count("/order_log.parquet]") for text in plans) == 1
 
 
+@pytest.mark.parametrize("job", [orders.enriched_as_of], ids=lambda j: j.__name__)
+def test_no_order_carries_a_whole_history(spark, base, monkeypatch, job):
+    """A busy customer has very many orders and changes; each order may meet only one of these."""
+    kinds = []
+
+    def seen(df, label, stage=tables.staged):
+        kinds.append(df.schema.simpleString())
+        return stage(df, label)
+
+    monkeypatch.setattr(enrich, "staged", seen)
+    job(spark, base)
+    assert kinds and not any("array<" in kind for kind in kinds)
+
+
 @pytest.fixture
 def small_broadcasts(spark):
     """Only tables of a few kilobytes are broadcast, so that small test tables count as large."""
