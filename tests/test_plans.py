@@ -76,7 +76,7 @@ def test_orders_are_parsed_once(spark, base, monkeypatch, job):
     assert sum(text.count("/order_log.parquet]") for text in plans) == 1
 
 
-@pytest.mark.parametrize("job", [orders.enriched_as_of, repair.backfill_missed_orders, totals.customer_totals_as_of, totals.customer_churn], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [orders.enriched_as_of, repair.backfill_missed_orders, totals.customer_totals_as_of, totals.customer_churn, orders.product_cost_at_order], ids=lambda j: j.__name__)
 def test_no_order_carries_a_whole_history(spark, base, monkeypatch, job):
     """A busy customer has very many orders and changes; each order may meet only one of these."""
     kinds = []
