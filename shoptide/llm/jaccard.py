@@ -2,10 +2,10 @@
 
 Texts are compared as sets of word 5-grams. A text's MinHash values are dealt to several
 prefix tries, each held as a sorted table, so that texts with a common prefix follow each
-other. The signatures of all neighbours in the tries show which prefixes similar texts share.
-The prefix is shortened from its full length until it finds the wanted share of those pairs.
-All texts that share such a prefix in any trie are candidates; those whose signatures agree
-are then compared exactly, n-gram by n-gram.
+other. The prefix is shortened from its full length until it finds the wanted share of similar
+pairs whatever the texts, that is, even if all pairs are just at the threshold. All texts that
+share such a prefix in any trie are candidates; those whose signatures agree are then compared
+exactly, n-gram by n-gram.
 """
 
 from __future__ import annotations
@@ -174,10 +174,10 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def measured_prefix(docs: DataFrame, texts: DataFrame, tries: DataFrame, similarity: float, recall: float) -> int:
-    """The prefix length at which `tries` find the share `recall` of similar texts.
+    """The prefix length at which `tries` find the share `recall` of similar neighbours.
 
-    Measured on all pairs of neighbours that share the shortest prefix worth considering and
-    whose signatures agree as those of similar texts do.
+    It tells how alike the similar texts of a corpus are. Neighbours share longer prefixes than
+    other similar pairs, so the join doesn't rely on it: see `shortest_prefix`.
     """
     shortest = shortest_prefix(similarity, recall)
     pairs = tries.mapInArrow(_neighbours(shortest), "a long, b long").distinct()
@@ -244,9 +244,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     """
     rows = written(features(docs), "signatures")
     texts = weighted_texts(rows)
-    tries = forest(texts)
-    depth = measured_prefix(docs, texts, tries, similarity, recall)
-    members = tries.select(F.xxhash64("trie", F.substring("label", 1, 4 * depth)).alias("key"), "node")
+    depth = shortest_prefix(similarity, recall)
+    members = forest(texts).select(F.xxhash64("trie", F.substring("label", 1, 4 * depth)).alias("key"), "node")
     alike = linked(
         blocks(members, texts.select("node", "weight", F.col("signature").alias("data"))), _agree(similarity - SLACK)
     )

@@ -135,6 +135,26 @@ def test_the_prefix_follows_how_alike_texts_are(spark):
     assert prefix(1) == 8 > prefix(2)
 
 
+def test_a_pair_with_a_short_prefix_is_found_among_many_close_pairs(spark):
+    rng = random.Random(6)
+
+    def pair(changes):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+        changed = [*words]
+        for at in range(changes):
+            changed[10 + 20 * at] = "new"
+        return " ".join(words), " ".join(changed)
+
+    def prefix(texts):
+        one, two = (jaccard.signature(jaccard.Shingles()(text)).reshape(jaccard.TRIES, jaccard.DEPTH) for text in texts)
+        return np.cumprod(one == two, axis=1).sum(axis=1).max()
+
+    close = [text for _ in range(150) for text in pair(1)]
+    far = next(p for p in iter(lambda: pair(2), None) if jaccard.shortest_prefix(recall=0.98) <= prefix(p) < jaccard.DEPTH)
+    docs = spark.createDataFrame([*enumerate([*close, *far])], "doc_id long, text string")
+    assert {(r.class_id, r.n_links) for r in jaccard.near_duplicates(docs, recall=0.98).collect()} == {(i, 1) for i in range(0, 302, 2)}
+
+
 def test_neighbours_in_different_batches_are_pairs_too():
     label = np.arange(jaccard.DEPTH, dtype=np.uint32).tobytes()
     batches = [pa.record_batch({"trie": [0] * len(nodes), "label": [label] * len(nodes), "node": nodes}) for nodes in ([1, 2], [3], [5, 4])]
